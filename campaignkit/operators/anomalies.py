@@ -34,7 +34,7 @@ def mean_stats(df: DataFrame, metrics=("cpc", "ctr")) -> DataFrame:
 def metric_means(df: DataFrame, metrics=("cpc", "ctr")) -> DataFrame:
     """One row of plain averages ``mean_<metric>``; null when there are no rows."""
     stats = mean_stats(df, metrics)
-    return stats.select(*[(F.col(f"sum_{m}") / F.col("n")).cast("double").alias(f"mean_{m}") for m in metrics])
+    return stats.select(*[(F.col(f"sum_{m}").cast("double") / F.col("n")).alias(f"mean_{m}") for m in metrics])
 
 
 def rule_columns(df: DataFrame, multiplier: float = 3.0, conversion_limit: float = 100.0,

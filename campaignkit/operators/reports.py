@@ -21,7 +21,7 @@ def _exact_sum(c: str):
 def avg_metric_by(df: DataFrame, by: list[str], metric: str = "ctr") -> DataFrame:
     """Plain mean of a published metric per group (a mean of ratios) and the row count."""
     return df.groupBy(*by).agg(
-        (_exact_sum(metric) / F.count(F.lit(1))).cast("double").alias(f"avg_{metric}"),
+        (_exact_sum(metric).cast("double") / F.count(F.lit(1))).alias(f"avg_{metric}"),
         F.count(F.lit(1)).alias("segments"),
     )
 
@@ -38,7 +38,7 @@ def drilldown(df: DataFrame, path: list[str], metric: str = "ctr") -> DataFrame:
     level = F.bit_count(gid).cast("int")
     return df.rollup(*path).agg(
         level.alias("level"),
-        (_exact_sum(metric) / F.count(F.lit(1))).cast("double").alias(f"avg_{metric}"),
+        (_exact_sum(metric).cast("double") / F.count(F.lit(1))).alias(f"avg_{metric}"),
         F.count(F.lit(1)).alias("segments"),
     ).select(*path, "level", f"avg_{metric}", "segments")
 
