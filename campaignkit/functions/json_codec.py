@@ -8,7 +8,7 @@ string for measures), otherwise it is null. Nothing raises on bad input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGRAL_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -32,46 +32,66 @@ def parse_object(text: Column) -> Column:
     return F.when(F.ltrim(text).startswith("{") & v.isNotNull(), v)
 
 
-def json_type(v: Column, field: str) -> Column:
-    """JSON type of one top-level field: STRING, BIGINT, DECIMAL(p,s), DOUBLE, VOID, ...; null if missing."""
-    return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
+def with_fields(df: DataFrame, obj: str, fields: list[str]) -> DataFrame:
+    """Add, per top-level field, its value as a VARIANT (``_v_<f>``) and its JSON type (``_t_<f>``).
 
+    The type is STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID (JSON
+    null), OBJECT or ARRAY; both columns are null for a missing field. Each
+    field is looked up once, which keeps the generated code of wide decoders
+    small enough for whole-stage code generation.
+    """
+    staged = df.select("*", *[F.variant_get(F.col(obj), f"$.{f}", "variant").alias(f"_v_{f}") for f in fields])
+    return staged.select("*", *[F.schema_of_variant(F.col(f"_v_{f}")).alias(f"_t_{f}") for f in fields])
 
-def text_field(v: Column, field: str) -> Column:
-    return F.when(json_type(v, field) == "STRING", F.variant_get(v, f"$.{field}", "string"))
+
+def drop_fields(df: DataFrame, fields: list[str]) -> DataFrame:
+    return df.drop(*[f"_v_{f}" for f in fields], *[f"_t_{f}" for f in fields])
+
+
+def _v(field: str) -> Column:
+    return F.col(f"_v_{field}")
+
+
+def _t(field: str) -> Column:
+    return F.col(f"_t_{field}")
+
+
+def text_field(field: str) -> Column:
+    """A JSON string, exactly as sent; any other JSON type is null."""
+    return F.when(_t(field) == "STRING", F.variant_get(_v(field), "$", "string"))
 
 
 def _numeric(t: Column) -> Column:
     return t.isin(*INTEGRAL_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
-def integer_field(v: Column, field: str, spark_type: str = "int", digits_only_text: bool = False) -> Column:
+def integer_field(field: str, spark_type: str = "int", digits_only_text: bool = False) -> Column:
     """A JSON integer, or a string of an integer; null otherwise (also on overflow)."""
-    t = json_type(v, field)
-    s = F.variant_get(v, f"$.{field}", "string")
+    t = _t(field)
+    s = F.variant_get(_v(field), "$", "string")
     pattern = DIGITS_TEXT if digits_only_text else INTEGER_TEXT
     whole_decimal = t.startswith("DECIMAL(") & t.endswith(",0)")
-    return (F.when(t.isin(*INTEGRAL_TYPES) | whole_decimal, F.try_variant_get(v, f"$.{field}", spark_type))
+    return (F.when(t.isin(*INTEGRAL_TYPES) | whole_decimal, F.try_variant_get(_v(field), "$", spark_type))
             .when((t == "STRING") & s.rlike(pattern), s.try_cast(spark_type)))
 
 
-def number_field(v: Column, field: str) -> Column:
+def number_field(field: str) -> Column:
     """A JSON number or a numeric string as a double; null otherwise."""
-    t = json_type(v, field)
-    s = F.variant_get(v, f"$.{field}", "string")
-    return (F.when(_numeric(t), F.try_variant_get(v, f"$.{field}", "double"))
-            .when((t == "STRING") & F.trim(s).rlike(NUMBER_TEXT), F.trim(s).try_cast("double")))
+    t = _t(field)
+    s = F.trim(F.variant_get(_v(field), "$", "string"))
+    return (F.when(_numeric(t), F.try_variant_get(_v(field), "$", "double"))
+            .when((t == "STRING") & s.rlike(NUMBER_TEXT), s.try_cast("double")))
 
 
-def date_field(v: Column, field: str) -> Column:
+def date_field(field: str) -> Column:
     """A 'YYYY-MM-DD' string as a date; any other form is null."""
-    s = text_field(v, field)
+    s = text_field(field)
     return F.when(s.rlike(ISO_DATE_TEXT), s.try_cast("date"))
 
 
-def local_timestamp_field(v: Column, field: str) -> Column:
+def local_timestamp_field(field: str) -> Column:
     """An ISO-8601 local date-time string, with or without a fraction, as timestamp_ntz."""
-    s = text_field(v, field)
+    s = text_field(field)
     return F.when(s.rlike(ISO_LOCAL_TIMESTAMP_TEXT), s.try_cast("timestamp_ntz"))
 
 

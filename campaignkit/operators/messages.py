@@ -36,7 +36,7 @@ def _reject_reason(extra: Column | None = None) -> Column:
 
 
 def _event_id_ok() -> Column:
-    eid = J.text_field(F.col("obj"), "event_id")
+    eid = J.text_field("event_id")
     return eid.isNotNull() & (eid != "")
 
 
@@ -47,38 +47,37 @@ def decode_events(messages: DataFrame) -> DataFrame:
     timestamp is ISO-8601 local time (else null), user_id a JSON integer or a
     string of digits (else null), event_type and url exact strings.
     """
-    m = _with_object(distinct_records(messages)).where(F.col("obj").isNotNull() & _event_id_ok())
-    v = F.col("obj")
-    return m.select(
+    m = J.with_fields(_with_object(distinct_records(messages)).where(F.col("obj").isNotNull()), "obj", EVENT_FIELDS)
+    return m.where(_event_id_ok()).select(
         "partition", "offset", F.col("timestamp").alias("broker_time"),
-        J.text_field(v, "event_id").alias("event_id"),
-        J.local_timestamp_field(v, "timestamp").alias("timestamp"),
-        J.integer_field(v, "user_id", "bigint", digits_only_text=True).alias("user_id"),
-        J.text_field(v, "event_type").alias("event_type"),
-        J.text_field(v, "url").alias("url"),
+        J.text_field("event_id").alias("event_id"),
+        J.local_timestamp_field("timestamp").alias("timestamp"),
+        J.integer_field("user_id", "bigint", digits_only_text=True).alias("user_id"),
+        J.text_field("event_type").alias("event_type"),
+        J.text_field("url").alias("url"),
     )
 
 
 def event_rejects(messages: DataFrame) -> DataFrame:
     """Records that cannot become events: reason empty, not_json or no_event_id."""
-    m = _with_object(distinct_records(messages))
-    reason = _reject_reason(F.col("obj").isNotNull() & ~_event_id_ok())
+    m = J.with_fields(_with_object(distinct_records(messages)), "obj", ["event_id"])
+    reason = _reject_reason(F.col("obj").isNotNull() & ~F.coalesce(_event_id_ok(), F.lit(False)))
     return m.select("partition", "offset", F.col("text").alias("value"), reason.alias("reason")).where(
         F.col("reason").isNotNull())
 
 
 def decode_campaigns(messages: DataFrame) -> DataFrame:
     """Accepted campaign records (any JSON object) as typed campaign rows without ids."""
-    m = _with_object(distinct_records(messages)).where(F.col("obj").isNotNull())
-    v = F.col("obj")
+    m = J.with_fields(_with_object(distinct_records(messages)).where(F.col("obj").isNotNull()), "obj",
+                      CAMPAIGN_MESSAGE_FIELDS)
     fields = {
-        "name": J.text_field(v, "name"),
-        "impressions": J.integer_field(v, "impressions", "int"),
-        "clicks": J.integer_field(v, "clicks", "int"),
-        "conversions": J.number_field(v, "conversions"),
-        "cost": J.number_field(v, "cost"),
-        "date": J.date_field(v, "date"),
-        **{d: J.text_field(v, d) for d in DIMENSIONS},
+        "name": J.text_field("name"),
+        "impressions": J.integer_field("impressions", "int"),
+        "clicks": J.integer_field("clicks", "int"),
+        "conversions": J.number_field("conversions"),
+        "cost": J.number_field("cost"),
+        "date": J.date_field("date"),
+        **{d: J.text_field(d) for d in DIMENSIONS},
     }
     return m.select("partition", "offset", F.col("timestamp").alias("broker_time"),
                     *[fields[c].alias(c) for c in CAMPAIGN_MESSAGE_FIELDS])
