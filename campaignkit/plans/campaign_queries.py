@@ -187,3 +187,23 @@ def top_cost_campaigns(spark, tables_dir):
 def campaign_quality_report(spark, tables_dir):
     """Validation counts over the fact table: copies, nulls, dates and impossible values."""
     return reports.quality_report(campaigns(spark, tables_dir), AS_OF, DAYS)
+
+
+# --- end-to-end jobs ----------------------------------------------------------------
+
+def warehouse_load(spark, tables_dir):
+    """Row counts of campaigns, user_interactions and kafka_events after the warehouse load."""
+    from campaignkit.plans import jobs
+    return jobs.warehouse_load(spark, tables_dir, run_dir(spark, "warehouse-load"))
+
+
+def ingest_and_report(spark, tables_dir):
+    """Per campaign: uncleaned window totals and the seven-line report, after loading visits and events."""
+    from campaignkit.plans import jobs
+    return jobs.ingest_and_report(spark, tables_dir, run_dir(spark, "ingest-report"), AS_OF, DAYS)
+
+
+def stream_then_summarize(spark, tables_dir):
+    """Window segment totals of the campaigns table after streaming the campaign topic into it."""
+    from campaignkit.plans import jobs
+    return jobs.stream_then_summarize(spark, tables_dir, run_dir(spark, "stream-summarize"), AS_OF, DAYS)
