@@ -207,3 +207,45 @@ def stream_then_summarize(spark, tables_dir):
     """Window segment totals of the campaigns table after streaming the campaign topic into it."""
     from campaignkit.plans import jobs
     return jobs.stream_then_summarize(spark, tables_dir, run_dir(spark, "stream-summarize"), AS_OF, DAYS)
+
+
+# --- backfills, iterative and approximate analyses ----------------------------------------
+
+BACKFILL_START = dt.date(2025, 11, 1)
+
+
+def rolling_analysis_backfill(spark, tables_dir):
+    """Segment and anomaly counts of the flagship analysis for every day from BACKFILL_START to AS_OF."""
+    from campaignkit.operators.rolling import rolling_anomaly_counts
+    return rolling_anomaly_counts(spark, campaigns(spark, tables_dir), BACKFILL_START, AS_OF, DAYS)
+
+
+def iterative_anomaly_trimming(spark, tables_dir):
+    """Anomalous segments flagged round by round with means recomputed over unflagged rows."""
+    from campaignkit.operators.rolling import iterative_trimming
+    return iterative_trimming(published(spark, tables_dir), SEGMENT_KEYS)
+
+
+def approx_cpc_quantiles_by_country(spark, tables_dir):
+    """Approximate median, 90th and 99th percentile of published segment cpc per country."""
+    from campaignkit.operators.approx import quantiles_by
+    return quantiles_by(published(spark, tables_dir), ["country"], "cpc")
+
+
+def approx_segment_count_by_country(spark, tables_dir):
+    """Estimated distinct segments active in the window, per country."""
+    from campaignkit.operators.approx import distinct_tuples_by
+    rows = trailing_window(campaigns(spark, tables_dir), AS_OF, DAYS)
+    return distinct_tuples_by(rows, ["country"], [k for k in SEGMENT_KEYS if k != "country"])
+
+
+def approx_heavy_campaigns(spark, tables_dir):
+    """Campaign ids holding at least 1% of all fact rows, with their row counts."""
+    from campaignkit.operators.approx import heavy_keys
+    return heavy_keys(campaigns(spark, tables_dir), "id", 0.01)
+
+
+def sampled_metric_means(spark, tables_dir):
+    """Means of published cpc and ctr estimated from a 10% sample, with standard errors."""
+    from campaignkit.operators.approx import sampled_means
+    return sampled_means(published(spark, tables_dir), 0.1, 42)

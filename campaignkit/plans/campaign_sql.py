@@ -250,3 +250,31 @@ ROW_ANOMALIES_SQL = _ROWS + """
 SELECT r.* FROM r, (SELECT avg(cpc) AS mean_cpc FROM r) m
 WHERE r.cpc > 3 * m.mean_cpc OR r.conversion_rate > 1
 """
+
+ROLLING_ANALYSIS_BACKFILL_SQL = f"""
+WITH days AS (
+  SELECT CAST(d AS DATE) AS as_of FROM range(DATE '2025-11-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d)
+), f AS (
+  SELECT id, name, coalesce(impressions, 0) AS impressions, coalesce(clicks, 0) AS clicks,
+         coalesce(conversions, 0) AS conversions, coalesce(cost, 0) AS cost, date, {DIMS}
+  FROM (SELECT DISTINCT * FROM campaign_rows WHERE date >= DATE '2025-10-02')
+), tot AS (
+  SELECT as_of, {KEYS}, CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks,
+         sum(CAST(conversions AS DECIMAL(18,6))) AS conversions, sum(CAST(cost AS DECIMAL(18,6))) AS cost
+  FROM days JOIN f ON f.date >= days.as_of - INTERVAL 30 DAY
+  GROUP BY ALL
+), pub AS (
+  SELECT as_of, conversions,
+         {_exact_r2('10000 * CAST(clicks AS HUGEINT)', 'impressions')} AS ctr,
+         {_exact_r2('CAST(conversions * 1000000 AS HUGEINT)', '100 * CAST(clicks AS HUGEINT)')} AS conversion_rate,
+         {_exact_r2('CAST(cost * 1000000 AS HUGEINT)', '10000 * CAST(clicks AS HUGEINT)')} AS cpc
+  FROM tot
+), means AS (SELECT as_of, avg(cpc) AS mean_cpc, avg(ctr) AS mean_ctr FROM pub GROUP BY as_of),
+counts AS (
+  SELECT pub.as_of, count(*) AS segments,
+         count(*) FILTER (WHERE cpc > 3 * mean_cpc OR ctr > 3 * mean_ctr OR conversion_rate > 100) AS anomalies
+  FROM pub JOIN means USING (as_of) GROUP BY pub.as_of
+)
+SELECT days.as_of, coalesce(segments, 0) AS segments, coalesce(anomalies, 0) AS anomalies
+FROM days LEFT JOIN counts USING (as_of)
+"""
