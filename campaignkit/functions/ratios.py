@@ -51,6 +51,24 @@ def decimal_ratio(num: Column, den: Column, scale: int = 1) -> Column:
     return F.coalesce(F.try_divide(n, den), F.lit(0).cast("decimal(1,0)"))
 
 
+def rounded_ratio(num: Column, den: Column, factor: int = 1, digits: int = 2) -> Column:
+    """``round(factor * num / den, digits)``, half away from zero, computed exactly.
+
+    ``num`` is a count or an exact decimal with at most 6 fraction digits and
+    ``den`` a count. Both are scaled to integers and the rounded quotient comes
+    from integral division, so the result is exact for any magnitude; a zero
+    or null divisor gives 0. Returns ``decimal(38, digits)``.
+    """
+    units = (num.cast("decimal(32,6)") * F.lit(10**6).cast("decimal(7,0)")).cast("decimal(38,0)")
+    n = units * F.lit(factor * 10**digits).cast("decimal(12,0)")
+    d = den.cast("decimal(38,0)") * F.lit(10**6).cast("decimal(7,0)")
+    two = F.lit(2).cast("decimal(1,0)")
+    q = F.call_function("div", two * F.abs(n) + F.abs(d), two * F.abs(d))
+    signed = (F.signum(n) * F.signum(d)).cast("decimal(2,0)") * q.cast("decimal(20,0)")
+    value = signed * F.lit(10 ** -digits).cast(f"decimal({digits + 1},{digits})")
+    return F.when(d != 0, value).otherwise(F.lit(0).cast(f"decimal(38,{digits})")).cast(f"decimal(38,{digits})")
+
+
 def round2(c) -> Column:
     """Round half up to 2 decimals and return a double.
 

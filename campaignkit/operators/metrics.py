@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignkit.functions.ratios import COUNT_DECIMAL, decimal_ratio, round2, safe_ratio
+from campaignkit.functions.ratios import COUNT_DECIMAL, round2, rounded_ratio, safe_ratio
 from campaignkit.operators.aggregates import exact_totals
 from campaignkit.operators.cleaning import clean_window
 from campaignkit.schemas import SEGMENT_KEYS
@@ -41,9 +41,9 @@ def publish_metrics(exact: DataFrame, keys: list[str] = SEGMENT_KEYS, percent: b
         F.col("clicks").cast(count_type).alias("clicks"),
         round2("conversions").alias("conversions"),
         round2("cost").alias("cost"),
-        round2(decimal_ratio(clicks, impressions, 100)).alias("ctr"),
-        round2(decimal_ratio(conversions, clicks, 100 if percent else 1)).alias("conversion_rate"),
-        round2(decimal_ratio(cost, clicks)).alias("cpc"),
+        rounded_ratio(clicks, impressions, 100).cast("double").alias("ctr"),
+        rounded_ratio(conversions, clicks, 100 if percent else 1).cast("double").alias("conversion_rate"),
+        rounded_ratio(cost, clicks).cast("double").alias("cpc"),
     )
 
 
