@@ -22,9 +22,16 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(RECORD_KEY)
 
 
-def _with_object(messages: DataFrame) -> DataFrame:
+def parsed_records(messages: DataFrame) -> DataFrame:
+    """Distinct records with their text and parsed JSON object (``text``, ``obj``).
+
+    The decoders accept either raw topic records or this parsed form, so a
+    caller that needs several outputs of one batch parses it only once.
+    """
+    if "obj" in messages.columns:
+        return messages
     text = J.message_text()
-    return messages.select("*", text.alias("text"), J.parse_object(text).alias("obj"))
+    return distinct_records(messages).select("*", text.alias("text"), J.parse_object(text).alias("obj"))
 
 
 def _reject_reason(extra: Column | None = None) -> Column:
@@ -47,7 +54,7 @@ def decode_events(messages: DataFrame) -> DataFrame:
     timestamp is ISO-8601 local time (else null), user_id a JSON integer or a
     string of digits (else null), event_type and url exact strings.
     """
-    m = J.with_fields(_with_object(distinct_records(messages)).where(F.col("obj").isNotNull()), "obj", EVENT_FIELDS)
+    m = J.with_fields(parsed_records(messages).where(F.col("obj").isNotNull()), "obj", EVENT_FIELDS)
     return m.where(_event_id_ok()).select(
         "partition", "offset", F.col("timestamp").alias("broker_time"),
         J.text_field("event_id").alias("event_id"),
@@ -60,7 +67,7 @@ def decode_events(messages: DataFrame) -> DataFrame:
 
 def event_rejects(messages: DataFrame) -> DataFrame:
     """Records that cannot become events: reason empty, not_json or no_event_id."""
-    m = J.with_fields(_with_object(distinct_records(messages)), "obj", ["event_id"])
+    m = J.with_fields(parsed_records(messages), "obj", ["event_id"])
     reason = _reject_reason(F.col("obj").isNotNull() & ~F.coalesce(_event_id_ok(), F.lit(False)))
     return m.select("partition", "offset", F.col("text").alias("value"), reason.alias("reason")).where(
         F.col("reason").isNotNull())
@@ -68,7 +75,7 @@ def event_rejects(messages: DataFrame) -> DataFrame:
 
 def decode_campaigns(messages: DataFrame) -> DataFrame:
     """Accepted campaign records (any JSON object) as typed campaign rows without ids."""
-    m = J.with_fields(_with_object(distinct_records(messages)).where(F.col("obj").isNotNull()), "obj",
+    m = J.with_fields(parsed_records(messages).where(F.col("obj").isNotNull()), "obj",
                       CAMPAIGN_MESSAGE_FIELDS)
     fields = {
         "name": J.text_field("name"),
@@ -85,7 +92,7 @@ def decode_campaigns(messages: DataFrame) -> DataFrame:
 
 def campaign_rejects(messages: DataFrame) -> DataFrame:
     """Records whose value is not a JSON object: reason empty or not_json."""
-    m = _with_object(distinct_records(messages))
+    m = parsed_records(messages)
     return m.select("partition", "offset", F.col("text").alias("value"), _reject_reason().alias("reason")).where(
         F.col("reason").isNotNull())
 

@@ -41,9 +41,9 @@ def publish_metrics(exact: DataFrame, keys: list[str] = SEGMENT_KEYS, percent: b
         F.col("clicks").cast(count_type).alias("clicks"),
         round2("conversions").alias("conversions"),
         round2("cost").alias("cost"),
-        rounded_ratio(clicks, impressions, 100).cast("double").alias("ctr"),
-        rounded_ratio(conversions, clicks, 100 if percent else 1).cast("double").alias("conversion_rate"),
-        rounded_ratio(cost, clicks).cast("double").alias("cpc"),
+        rounded_ratio(clicks, impressions, 100, as_double=True).alias("ctr"),
+        rounded_ratio(conversions, clicks, 100 if percent else 1, as_double=True).alias("conversion_rate"),
+        rounded_ratio(cost, clicks, as_double=True).alias("cpc"),
     )
 
 

@@ -25,8 +25,12 @@ from campaignkit.schemas import COUNT_MEASURES, MEASURES, MONEY_MEASURES, SEGMEN
 
 
 def segment_metrics_by_date(campaigns: DataFrame, start: dt.date, end: dt.date, days: int = 30,
-                            keys: list[str] = SEGMENT_KEYS) -> DataFrame:
-    """Published segment rows (with ``as_of``) of every analysis date from ``start`` to ``end``."""
+                            keys: list[str] = SEGMENT_KEYS, keep_keys: bool = True) -> DataFrame:
+    """Published segment rows (with ``as_of``) of every analysis date from ``start`` to ``end``.
+
+    Without ``keep_keys`` the expanded rows carry only the date and the
+    metrics, which is all that per-date statistics need.
+    """
     earliest = start - dt.timedelta(days=days)
     clean = fill_nulls(drop_duplicate_rows(campaigns.where(F.col("date") >= F.lit(earliest))))
     per_day = exact_totals(clean, [*keys, "date"])
@@ -39,15 +43,17 @@ def segment_metrics_by_date(campaigns: DataFrame, start: dt.date, end: dt.date,
     )
     first_as_of = F.greatest(F.lit(start), F.coalesce(F.date_add("previous_day", days + 1), F.lit(start)))
     last_as_of = F.least(F.lit(end), F.date_add("date", days))
+    carried = keys if keep_keys else []
     served = suffix.where(first_as_of <= last_as_of).select(
-        F.explode(F.sequence(first_as_of, last_as_of)).alias("as_of"), *keys, *COUNT_MEASURES, *MONEY_MEASURES)
-    return publish_metrics(served, ["as_of", *keys])
+        F.explode(F.sequence(first_as_of, last_as_of)).alias("as_of"), *carried, *COUNT_MEASURES, *MONEY_MEASURES)
+    return publish_metrics(served, ["as_of", *carried])
 
 
 def rolling_anomaly_counts(spark: SparkSession, campaigns: DataFrame, start: dt.date, end: dt.date,
                            days: int = 30, multiplier: float = 3.0, conversion_limit: float = 100.0) -> DataFrame:
     """Per analysis date: published segments and anomalous segments against that date's own means."""
-    published = segment_metrics_by_date(campaigns, start, end, days)
+    # Read twice below (per-date statistics, then the flags): materialize once on shared storage.
+    published = segment_metrics_by_date(campaigns, start, end, days, keep_keys=False).checkpoint(eager=True)
     exact = {m: F.col(m).cast("decimal(38,12)") for m in ("cpc", "ctr")}
     # One row per analysis date: the period length bounds the broadcast side.
     stats = published.groupBy("as_of").agg(
