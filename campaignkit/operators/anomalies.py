@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaignkit.functions.ratios import ROUNDED_DECIMAL
 
 SEGMENT_RULES = ("cpc", "ctr", "conversion")
 ROW_RULES = ("cpc", "conversion")

@@ -67,3 +67,19 @@ def take_first(records: DataFrame, n: int, order: list[str]) -> DataFrame:
     """The first ``n`` records in ``order`` with their sequence number (a top-k, not a sort of the topic)."""
     top = records.orderBy(*order).limit(n)
     return top.withColumn("seq", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def visit_activity(visits: DataFrame, events: DataFrame) -> DataFrame:
+    """Each visit row with the user's event counts (0 for users without events).
+
+    Events are counted per user before the join (a partial aggregate), so a
+    user with a huge share of the events is one row on the join's event side.
+    """
+    per_user = events.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("event_type") == "purchase").alias("purchases"),
+        F.max("timestamp").alias("last_event"))
+    joined = visits.join(per_user, "user_id", "left")
+    return joined.select("user_id", "visit_date", "page_views", "session_duration",
+                         F.coalesce("events", F.lit(0)).alias("events"),
+                         F.coalesce("purchases", F.lit(0)).alias("purchases"), "last_event")

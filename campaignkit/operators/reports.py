@@ -178,3 +178,28 @@ def check_quality(report_row, max_duplicate_share: float = 0.05, max_null_share:
 
 
 SEGMENT_ORDER = SEGMENT_KEYS
+
+
+def spelling_variants(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Text values that differ only in case or surrounding spaces, per column.
+
+    One row per raw value whose normalized form (trimmed, lower case) has
+    more than one raw spelling, with its row count. Values are counted per
+    (column, value) first, so the window that counts spellings holds one row
+    per spelling.
+    """
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("dimension"), F.col(c).alias("value"))
+                                        for c in columns])))
+    counts = long.where(F.col("value").isNotNull()).groupBy("dimension", "value").agg(
+        F.count(F.lit(1)).alias("rows"))
+    norm = counts.withColumn("normalized", F.lower(F.trim("value")))
+    w = Window.partitionBy("dimension", "normalized")
+    return norm.withColumn("spellings", F.count(F.lit(1)).over(w)).where(F.col("spellings") > 1).select(
+        "dimension", "normalized", "value", "rows")
+
+
+def key_with_several_values(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Keys that appear with more than one distinct value, one row per (key, value) with its rows."""
+    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("rows"))
+    w = Window.partitionBy(key)
+    return counts.withColumn("_values", F.count(F.lit(1)).over(w)).where(F.col("_values") > 1).drop("_values")

@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from campaignkit.operators import anomalies, reports
 from campaignkit.operators.aggregates import campaign_totals, segment_totals
@@ -19,7 +18,7 @@ from campaignkit.functions.report_text import campaign_report
 from campaignkit.plans.analysis import read_published, run_campaign_analysis
 from campaignkit.schemas import SEGMENT_KEYS
 from campaignkit.session import run_dir
-from campaignkit.sources.tables import read_table, overwrite
+from campaignkit.sources.tables import read_table
 
 # Analysis date of the stored campaign data and the trailing window length.
 AS_OF = dt.date(2025, 12, 31)
@@ -249,3 +248,16 @@ def sampled_metric_means(spark, tables_dir):
     """Means of published cpc and ctr estimated from a 10% sample, with standard errors."""
     from campaignkit.operators.approx import sampled_means
     return sampled_means(published(spark, tables_dir), 0.1, 42)
+
+
+# --- data-quality reports ---------------------------------------------------------------
+
+def dimension_spelling_variants(spark, tables_dir):
+    """Dimension values spelled in several ways (case, spaces), with the rows of each spelling."""
+    from campaignkit.schemas import DIMENSIONS
+    return reports.spelling_variants(campaigns(spark, tables_dir), DIMENSIONS)
+
+
+def campaign_name_variants(spark, tables_dir):
+    """Campaign ids that appear under more than one name, with the rows of each name."""
+    return reports.key_with_several_values(campaigns(spark, tables_dir), "id", "name")

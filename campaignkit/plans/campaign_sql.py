@@ -278,3 +278,19 @@ counts AS (
 SELECT days.as_of, coalesce(segments, 0) AS segments, coalesce(anomalies, 0) AS anomalies
 FROM days LEFT JOIN counts USING (as_of)
 """
+
+DIMENSION_SPELLING_VARIANTS_SQL = f"""
+WITH long AS (
+  {' UNION ALL '.join(f"SELECT '{d}' AS dimension, {d} AS value FROM campaign_rows" for d in DIMS.split(', '))}
+), counts AS (
+  SELECT dimension, value, lower(trim(value)) AS normalized, count(*) AS rows
+  FROM long WHERE value IS NOT NULL GROUP BY dimension, value
+)
+SELECT dimension, normalized, value, rows FROM counts
+WHERE (dimension, normalized) IN (SELECT dimension, normalized FROM counts GROUP BY ALL HAVING count(*) > 1)
+"""
+
+CAMPAIGN_NAME_VARIANTS_SQL = """
+WITH counts AS (SELECT id, name, count(*) AS rows FROM campaign_rows GROUP BY id, name)
+SELECT * FROM counts WHERE id IN (SELECT id FROM counts GROUP BY id HAVING count(*) > 1)
+"""

@@ -111,3 +111,9 @@ def campaign_topic_publish(spark, tables_dir):
     topic = FileTopic(f"{run_dir(spark, 'campaign-topic')}/campaign_facts", "campaign_facts")
     publish(rows.select("id", msg.encode_campaign().alias("value")), topic, carry=["id"])
     return topic.read(spark).select("id", message_text().alias("value"))
+
+
+def user_visit_activity(spark, tables_dir):
+    """Each user's visit statistics with their event and purchase counts after ingestion."""
+    visits = read_table(spark, tables_dir, "user_interactions")
+    return ev.visit_activity(visits, ingested_event_table(spark, tables_dir))

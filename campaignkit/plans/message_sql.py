@@ -139,3 +139,13 @@ EVENT_ACTIVITY_BY_DAY_SQL = EVENTS + """
 SELECT CAST("timestamp" AS DATE) AS day, event_type, count(*) AS events, count(DISTINCT user_id) AS users
 FROM ingested WHERE "timestamp" IS NOT NULL GROUP BY ALL
 """
+
+USER_VISIT_ACTIVITY_SQL = EVENTS + """
+SELECT v.user_id, v.visit_date, v.page_views, v.session_duration, coalesce(e.events, 0) AS events,
+       coalesce(e.purchases, 0) AS purchases, e.last_event
+FROM user_interactions v LEFT JOIN (
+  SELECT user_id, count(*) AS events, count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+         max("timestamp") AS last_event
+  FROM ingested WHERE user_id IS NOT NULL GROUP BY user_id
+) e USING (user_id)
+"""
