@@ -261,3 +261,31 @@ def dimension_spelling_variants(spark, tables_dir):
 def campaign_name_variants(spark, tables_dir):
     """Campaign ids that appear under more than one name, with the rows of each name."""
     return reports.key_with_several_values(campaigns(spark, tables_dir), "id", "name")
+
+
+def warehouse_query_totals(spark, tables_dir):
+    """The campaign-totals SQL query executed by Spark SQL over the campaigns table in the session catalog.
+
+    The same SQL text runs inside a JDBC database through
+    ``sources.jdbc.query_totals_in_database``.
+    """
+    import uuid
+    from campaignkit.sources.jdbc import campaign_totals_query, typed_totals
+    view = f"campaigns_{uuid.uuid4().hex[:8]}"
+    campaigns(spark, tables_dir).createOrReplaceTempView(view)
+    try:
+        return typed_totals(spark.sql(campaign_totals_query(view, AS_OF, DAYS)))
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def warehouse_table_roundtrip(spark, tables_dir):
+    """Overwrite a catalog table with the fact rows in id ranges, then read the whole table back.
+
+    The JDBC form of the same round trip is ``sources.jdbc.table_roundtrip``.
+    """
+    import uuid
+    from campaignkit.sources.tables import overwrite_catalog_table
+    name = f"campaigns_{uuid.uuid4().hex[:8]}"
+    overwrite_catalog_table(campaigns(spark, tables_dir), name, f"{run_dir(spark, 'warehouse-table')}/{name}", "id")
+    return spark.read.table(name)

@@ -294,3 +294,7 @@ CAMPAIGN_NAME_VARIANTS_SQL = """
 WITH counts AS (SELECT id, name, count(*) AS rows FROM campaign_rows GROUP BY id, name)
 SELECT * FROM counts WHERE id IN (SELECT id FROM counts GROUP BY id HAVING count(*) > 1)
 """
+
+WAREHOUSE_QUERY_TOTALS_SQL = _TOTALS.format(keys="id, name", where=f"WHERE date >= {WINDOW_START}")
+
+WAREHOUSE_TABLE_ROUNDTRIP_SQL = "SELECT * FROM campaign_rows"

@@ -67,8 +67,10 @@ def create_table_if_absent(spark: SparkSession, url: str, table: str, schema, pr
 def campaign_totals_query(table: str, as_of, days: int = 30) -> str:
     """SQL run in the database: window sums by campaign id and name, without cleaning."""
     start = window_start(as_of, days).isoformat()
-    return (f"SELECT id, name, SUM(impressions) AS impressions, SUM(clicks) AS clicks, "
-            f"SUM(conversions) AS conversions, SUM(cost) AS cost FROM {table} "
+    return (f"SELECT id, name, SUM(CAST(impressions AS BIGINT)) AS impressions, "
+            f"SUM(CAST(clicks AS BIGINT)) AS clicks, "
+            f"SUM(CAST(conversions AS DECIMAL(18,6))) AS conversions, "
+            f"SUM(CAST(cost AS DECIMAL(18,6))) AS cost FROM {table} "
             f"WHERE date >= DATE '{start}' GROUP BY id, name")
 
 
@@ -82,9 +84,13 @@ def table_roundtrip(spark: SparkSession, campaigns: DataFrame, url: str, table:
 def query_totals_in_database(spark: SparkSession, url: str, table: str, properties: dict, as_of,
                              days: int = 30) -> DataFrame:
     """The campaign-totals query executed by the database, typed like ``campaign_totals``."""
-    rows = read_query(spark, url, campaign_totals_query(table, as_of, days), properties)
+    return typed_totals(read_query(spark, url, campaign_totals_query(table, as_of, days), properties))
+
+
+
+
+def typed_totals(rows: DataFrame) -> DataFrame:
+    """Campaign totals as returned by a database, cast to the published types."""
     return rows.select(F.col("id").cast("bigint"), "name", F.col("impressions").cast("bigint"),
                        F.col("clicks").cast("bigint"), F.col("conversions").cast("double"),
                        F.col("cost").cast("double"))
-
-

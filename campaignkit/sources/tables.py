@@ -62,3 +62,16 @@ def overwrite_if_nonempty(df: DataFrame, path: str) -> bool:
         return False
     overwrite(df, path)
     return True
+
+
+def overwrite_catalog_table(df: DataFrame, name: str, path: str, range_column: str | None = None,
+                            ranges: int | None = None) -> None:
+    """Replace catalog table ``name`` (files at ``path``) with ``df``, schema included.
+
+    With ``range_column`` the rows are range-partitioned first, so every file
+    holds one contiguous range of that column and a later read scans the
+    ranges in parallel tasks.
+    """
+    if range_column:
+        df = df.repartitionByRange(ranges, range_column) if ranges else df.repartitionByRange(range_column)
+    df.write.mode("overwrite").option("path", path).format("parquet").saveAsTable(name)

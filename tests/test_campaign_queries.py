@@ -34,6 +34,8 @@ CASES = [
     (q.campaign_report_rows, sql.CAMPAIGN_REPORT_TEXT_SQL),
     (q.row_level_analytics, sql.ROW_LEVEL_ANALYTICS_SQL),
     (q.row_anomalies, sql.ROW_ANOMALIES_SQL),
+    (q.warehouse_query_totals, sql.WAREHOUSE_QUERY_TOTALS_SQL),
+    (q.warehouse_table_roundtrip, sql.WAREHOUSE_TABLE_ROUNDTRIP_SQL),
 ]
 
 
@@ -45,3 +47,10 @@ def test_matches_reference_sql(spark, sf001, query, reference):
 @pytest.mark.parametrize("query,reference", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, query, reference):
     assert_matches_sql(query(spark, odd_dir), odd_dir, reference)
+
+
+def test_roundtrip_is_bit_exact(spark, sf001):
+    back = q.warehouse_table_roundtrip(spark, sf001)
+    rows = q.campaigns(spark, sf001)
+    assert back.schema == rows.schema
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
