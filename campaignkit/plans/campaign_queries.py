@@ -33,6 +33,12 @@ def published(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> D
     return published_segments(campaigns(spark, tables_dir), as_of, DAYS)
 
 
+def published_once(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Published segments materialized in the checkpoint folder, for queries that read them twice
+    (the rows and their global means), so the fact table is scanned once."""
+    return published(spark, tables_dir, as_of).checkpoint(eager=True)
+
+
 # --- cleaning steps -------------------------------------------------------------
 
 def trailing_window_rows(spark, tables_dir):
@@ -114,22 +120,22 @@ def segment_metric_means(spark, tables_dir):
 
 def segment_anomaly_count(spark, tables_dir):
     """Counts of published segments and anomalous segments."""
-    return anomalies.anomaly_count(published(spark, tables_dir))
+    return anomalies.anomaly_count(published_once(spark, tables_dir))
 
 
 def segment_anomaly_reasons(spark, tables_dir):
     """Anomalous segments with one flag per broken rule."""
-    return anomalies.anomaly_reasons(published(spark, tables_dir), SEGMENT_KEYS)
+    return anomalies.anomaly_reasons(published_once(spark, tables_dir), SEGMENT_KEYS)
 
 
 def segment_anomaly_rate_by_country(spark, tables_dir):
     """Share of anomalous segments per country (means over all segments)."""
-    return anomalies.anomaly_rate_by(published(spark, tables_dir), ["country"])
+    return anomalies.anomaly_rate_by(published_once(spark, tables_dir), ["country"])
 
 
 def segment_anomaly_threshold_sweep(spark, tables_dir):
     """Anomaly counts for multipliers 2 to 5."""
-    return anomalies.threshold_sweep(published(spark, tables_dir))
+    return anomalies.threshold_sweep(published_once(spark, tables_dir))
 
 
 def row_level_analytics(spark, tables_dir):
@@ -143,7 +149,8 @@ def row_anomalies(spark, tables_dir):
     """Cleaned fact rows whose cpc exceeds three times the mean or whose conversion ratio exceeds 1."""
     from campaignkit.plans.row_analysis import row_anomalies as detect_rows
     rows = row_level_metrics(fill_nulls(drop_duplicate_rows(campaigns(spark, tables_dir))))
-    return detect_rows(rows)
+    # Read twice (the rows and their mean): materialize once.
+    return detect_rows(rows.checkpoint(eager=True))
 
 
 # --- dashboard and report tables ------------------------------------------------------
@@ -247,7 +254,7 @@ def approx_heavy_campaigns(spark, tables_dir):
 def sampled_metric_means(spark, tables_dir):
     """Means of published cpc and ctr estimated from a 10% sample, with standard errors."""
     from campaignkit.operators.approx import sampled_means
-    return sampled_means(published(spark, tables_dir), 0.1, 42)
+    return sampled_means(published_once(spark, tables_dir), 0.1, 42)
 
 
 # --- data-quality reports ---------------------------------------------------------------
