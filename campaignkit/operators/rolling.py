@@ -87,3 +87,23 @@ def iterative_trimming(published: DataFrame, keys: list[str], multiplier: float
         marked = F.when(F.col("round").isNull() & rule, F.lit(k)).otherwise(F.col("round")).cast("int")
         state = state.select(*keys, "ctr", "conversion_rate", "cpc", marked.alias("round")).checkpoint(eager=True)
     return state.where(F.col("round").isNotNull())
+
+
+def compare_dates(campaigns: DataFrame, earlier: dt.date, later: dt.date, days: int = 30,
+                  keys: list[str] = SEGMENT_KEYS) -> DataFrame:
+    """Published ctr, conversion rate and cpc of each segment at two analysis dates, side by side.
+
+    Both dates come from one scan of the facts (the per-date expansion limited
+    to the two dates); a segment missing at one date has nulls there. The
+    full outer join matches unique segment keys on both sides.
+    """
+    both = segment_metrics_by_date(campaigns, earlier, later, days, keys).where(
+        F.col("as_of").isin(earlier, later))
+    metrics = ["ctr", "conversion_rate", "cpc"]
+    before = both.where(F.col("as_of") == F.lit(earlier)).select(
+        *[F.col(k).alias(f"_b_{k}") for k in keys], *[F.col(m).alias(f"{m}_before") for m in metrics])
+    after = both.where(F.col("as_of") == F.lit(later)).select(*keys, *[F.col(m).alias(f"{m}_after") for m in metrics])
+    joined = before.join(after, [F.col(f"_b_{k}").eqNullSafe(F.col(k)) for k in keys], "full_outer")
+    out = joined.select(*[F.coalesce(F.col(k), F.col(f"_b_{k}")).alias(k) for k in keys],
+                        *[c for m in metrics for c in (F.col(f"{m}_before"), F.col(f"{m}_after"))])
+    return out.select("*", *[(F.col(f"{m}_after") - F.col(f"{m}_before")).alias(f"{m}_change") for m in metrics])

@@ -296,3 +296,9 @@ def warehouse_table_roundtrip(spark, tables_dir):
     name = f"campaigns_{uuid.uuid4().hex[:8]}"
     overwrite_catalog_table(campaigns(spark, tables_dir), name, f"{run_dir(spark, 'warehouse-table')}/{name}", "id")
     return spark.read.table(name)
+
+
+def segment_week_over_week(spark, tables_dir):
+    """Published segment ctr, conversion rate and cpc at AS_OF and a week earlier, with the change."""
+    from campaignkit.operators.rolling import compare_dates
+    return compare_dates(campaigns(spark, tables_dir), AS_OF - dt.timedelta(days=7), AS_OF, DAYS)

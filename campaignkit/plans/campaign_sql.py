@@ -298,3 +298,32 @@ SELECT * FROM counts WHERE id IN (SELECT id FROM counts GROUP BY id HAVING count
 WAREHOUSE_QUERY_TOTALS_SQL = _TOTALS.format(keys="id, name", where=f"WHERE date >= {WINDOW_START}")
 
 WAREHOUSE_TABLE_ROUNDTRIP_SQL = "SELECT * FROM campaign_rows"
+
+
+def _published_at(window_start: str) -> str:
+    return f"""
+  SELECT {KEYS},
+         {_exact_r2('10000 * CAST(clicks AS HUGEINT)', 'impressions')} AS ctr,
+         {_exact_r2('CAST(conversions * 1000000 AS HUGEINT)', '100 * CAST(clicks AS HUGEINT)')} AS conversion_rate,
+         {_exact_r2('CAST(cost * 1000000 AS HUGEINT)', '10000 * CAST(clicks AS HUGEINT)')} AS cpc
+  FROM (
+    SELECT {KEYS}, CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks,
+           sum(CAST(conversions AS DECIMAL(18,6))) AS conversions, sum(CAST(cost AS DECIMAL(18,6))) AS cost
+    FROM (
+      SELECT id, name, coalesce(impressions, 0) AS impressions, coalesce(clicks, 0) AS clicks,
+             coalesce(conversions, 0) AS conversions, coalesce(cost, 0) AS cost, {DIMS}
+      FROM (SELECT DISTINCT * FROM campaign_rows WHERE date >= {window_start})
+    ) GROUP BY ALL
+  )
+"""
+
+
+SEGMENT_WEEK_OVER_WEEK_SQL = f"""
+WITH b AS ({_published_at("DATE '2025-11-24'")}), a AS ({_published_at(WINDOW_START)})
+SELECT {', '.join(f'coalesce(a.{k}, b.{k}) AS {k}' for k in KEYS.split(', '))},
+       b.ctr AS ctr_before, a.ctr AS ctr_after, b.conversion_rate AS conversion_rate_before,
+       a.conversion_rate AS conversion_rate_after, b.cpc AS cpc_before, a.cpc AS cpc_after,
+       a.ctr - b.ctr AS ctr_change, a.conversion_rate - b.conversion_rate AS conversion_rate_change,
+       a.cpc - b.cpc AS cpc_change
+FROM b FULL OUTER JOIN a ON {' AND '.join(f'b.{k} IS NOT DISTINCT FROM a.{k}' for k in KEYS.split(', '))}
+"""

@@ -12,6 +12,7 @@ CASES = [
     (q.dimension_spelling_variants, sql.DIMENSION_SPELLING_VARIANTS_SQL),
     (q.campaign_name_variants, sql.CAMPAIGN_NAME_VARIANTS_SQL),
     (mq.user_visit_activity, msql.USER_VISIT_ACTIVITY_SQL),
+    (q.segment_week_over_week, sql.SEGMENT_WEEK_OVER_WEEK_SQL),
 ]
 
 
