@@ -87,3 +87,11 @@ def test_sums_beyond_32_bits_are_exact(spark, scratch):
     rows = [_row(1, 2_000_000_000, 1, 0.0, 1.0, D(2024, 1, 1 + i)) for i in range(3)]
     out = run_campaign_analysis(spark, spark.createDataFrame(rows, CAMPAIGNS), scratch, D(2024, 1, 30))
     assert read_published(spark, out.analytics_path).collect()[0].impressions == 6_000_000_000
+
+
+def test_rows_differing_by_null_versus_zero_are_both_summed(spark, scratch):
+    rows = [_row(1, 100, 10, None, 5.0, D(2024, 1, 10)), _row(1, 100, 10, 0.0, 5.0, D(2024, 1, 10)),
+            _row(1, 100, 10, 0.0, 5.0, D(2024, 1, 10))]
+    out = run_campaign_analysis(spark, spark.createDataFrame(rows, CAMPAIGNS), scratch, D(2024, 1, 30))
+    (row,) = read_published(spark, out.analytics_path).collect()
+    assert (row.impressions, row.clicks, row.cost, row.conversions) == (200, 20, 10.0, 0.0)
