@@ -32,6 +32,18 @@ def parse_object(text: Column) -> Column:
     return F.when(F.ltrim(text).startswith("{") & v.isNotNull(), v)
 
 
+def with_parsed_object(df: DataFrame, text: str) -> DataFrame:
+    """Add ``obj``: column ``text`` parsed as one JSON object (VARIANT), else null.
+
+    The parse is produced by a one-element ``explode``. Filters on values
+    derived from ``obj`` cannot be pushed below that generator, so each
+    message is parsed exactly once instead of once per filter reference.
+    """
+    parsed = df.select("*", F.explode(F.array(F.try_parse_json(F.col(text)))).alias("_parsed"))
+    obj = F.when(F.ltrim(F.col(text)).startswith("{"), F.col("_parsed"))
+    return parsed.select(*df.columns, obj.alias("obj"))
+
+
 def with_fields(df: DataFrame, obj: str, fields: list[str]) -> DataFrame:
     """Add, per top-level field, its value as a VARIANT (``_v_<f>``) and its JSON type (``_t_<f>``).
 

@@ -18,8 +18,14 @@ RECORD_KEY = ["topic", "partition", "offset"]
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:
-    """One row per delivered record: copies share topic, partition and offset."""
-    return messages.dropDuplicates(RECORD_KEY)
+    """One row per delivered record.
+
+    Copies of a record share topic, partition and offset and are identical
+    in every column, so deduplicating on all columns gives the same rows as
+    deduplicating on the record key, and runs as a hash aggregate (a key-only
+    dedup would have to carry the message bytes in a sort-based aggregate).
+    """
+    return messages.dropDuplicates()
 
 
 def parsed_records(messages: DataFrame) -> DataFrame:
@@ -30,8 +36,7 @@ def parsed_records(messages: DataFrame) -> DataFrame:
     """
     if "obj" in messages.columns:
         return messages
-    text = J.message_text()
-    return distinct_records(messages).select("*", text.alias("text"), J.parse_object(text).alias("obj"))
+    return J.with_parsed_object(distinct_records(messages).select("*", J.message_text().alias("text")), "text")
 
 
 def _reject_reason(extra: Column | None = None) -> Column:

@@ -41,3 +41,13 @@ def test_anomaly_means_are_a_scalar_subquery_not_a_join(spark, sf001):
     text = df._jdf.queryExecution().optimizedPlan().toString()
     assert "scalar-subquery" in text
     assert "CartesianProduct" not in _plan(df) and "BroadcastNestedLoopJoin" not in _plan(df)
+
+
+def test_messages_are_parsed_once_and_deduplicated_by_hash(spark, sf001):
+    from campaignkit.operators import messages as msg
+    from campaignkit.schemas import MESSAGES
+    topic = spark.read.schema(MESSAGES).parquet(f"{sf001}/event_messages.parquet")
+    for df in (msg.decode_events(topic), msg.event_rejects(topic), msg.decode_campaigns(topic)):
+        plan = _plan(df)
+        assert plan.count("parseJson") == 1
+        assert "SortAggregate" not in plan
