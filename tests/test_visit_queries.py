@@ -82,3 +82,15 @@ def test_upsert_is_idempotent(spark):
     assert sorted(once.collect()) == sorted(twice.collect())
     rows = {r.user_id: r for r in once.collect()}
     assert rows[2].page_views is None and rows[2].session_duration == 9 and set(rows) == {1, 2, 3}
+
+
+def test_typed_values_of_short_and_long_lines_do_not_raise(spark):
+    lines = _lines(spark, [
+        ("a.csv", 0, 1, "user_id,visit_date,page_views,bounce_rate,session_duration"),
+        ("a.csv", 0, 2, "1942,2025-10-02,11"),
+        ("a.csv", 0, 3, "5,2025-10-02,1,0.5,60,extra,more"),
+        ("a.csv", 0, 4, "6,2025-10-02,1,0.5,60"),
+    ])
+    rows = {r.line_number: r for r in v.parse_visit_lines(lines).collect()}
+    assert [rows[n].accepted for n in (2, 3, 4)] == [False, False, True]
+    assert rows[2].session_duration is None and rows[2].user_id == 1942
