@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from campaignkit.operators.aggregates import exact_totals
 from campaignkit.operators.anomalies import any_rule, rule_columns
 from campaignkit.operators.cleaning import drop_duplicate_rows, fill_nulls
-from campaignkit.operators.metrics import publish_metrics
+from campaignkit.functions.ratios import rounded_ratio_of_longs
 from campaignkit.schemas import COUNT_MEASURES, MEASURES, MONEY_MEASURES, SEGMENT_KEYS
 
 
@@ -29,11 +29,15 @@ def segment_metrics_by_date(campaigns: DataFrame, start: dt.date, end: dt.date,
     """Published segment rows (with ``as_of``) of every analysis date from ``start`` to ``end``.
 
     Without ``keep_keys`` the expanded rows carry only the date and the
-    metrics, which is all that per-date statistics need.
+    metrics, which is all that per-date statistics need. Money is carried as
+    exact 64-bit micro-units through the running sums, so the per-date rows,
+    which are many, use integer arithmetic only.
     """
     earliest = start - dt.timedelta(days=days)
     clean = fill_nulls(drop_duplicate_rows(campaigns.where(F.col("date") >= F.lit(earliest))))
-    per_day = exact_totals(clean, [*keys, "date"])
+    per_day = exact_totals(clean, [*keys, "date"]).select(
+        *keys, "date", *COUNT_MEASURES,
+        *[(F.col(m) * F.lit(10**6).cast("decimal(7,0)")).cast("bigint").alias(m) for m in MONEY_MEASURES])
     w = Window.partitionBy(*keys).orderBy(F.col("date").desc())
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     suffix = per_day.select(
@@ -46,14 +50,22 @@ def segment_metrics_by_date(campaigns: DataFrame, start: dt.date, end: dt.date,
     carried = keys if keep_keys else []
     served = suffix.where(first_as_of <= last_as_of).select(
         F.explode(F.sequence(first_as_of, last_as_of)).alias("as_of"), *carried, *COUNT_MEASURES, *MONEY_MEASURES)
-    return publish_metrics(served, ["as_of", *carried])
+    money = {m: F.col(m) for m in MONEY_MEASURES}
+    return served.select(
+        "as_of", *carried, *COUNT_MEASURES,
+        *[F.round(money[m].cast("decimal(38,0)") / F.lit(10**6), 2).cast("double").alias(m) for m in MONEY_MEASURES],
+        rounded_ratio_of_longs(F.col("clicks"), 0, F.col("impressions"), 100).alias("ctr"),
+        rounded_ratio_of_longs(money["conversions"], 6, F.col("clicks"), 100).alias("conversion_rate"),
+        rounded_ratio_of_longs(money["cost"], 6, F.col("clicks")).alias("cpc"),
+    )
 
 
 def rolling_anomaly_counts(spark: SparkSession, campaigns: DataFrame, start: dt.date, end: dt.date,
                            days: int = 30, multiplier: float = 3.0, conversion_limit: float = 100.0) -> DataFrame:
     """Per analysis date: published segments and anomalous segments against that date's own means."""
     # Read twice below (per-date statistics, then the flags): materialize once on shared storage.
-    published = segment_metrics_by_date(campaigns, start, end, days, keep_keys=False).checkpoint(eager=True)
+    published = segment_metrics_by_date(campaigns, start, end, days, keep_keys=False).select(
+        "as_of", "ctr", "conversion_rate", "cpc").checkpoint(eager=True)
     exact = {m: F.col(m).cast("decimal(38,12)") for m in ("cpc", "ctr")}
     # One row per analysis date: the period length bounds the broadcast side.
     stats = published.groupBy("as_of").agg(
