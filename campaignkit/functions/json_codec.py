@@ -26,12 +26,6 @@ def message_text(value: str = "value") -> Column:
     return F.col(value).cast("string")
 
 
-def parse_object(text: Column) -> Column:
-    """The message as a VARIANT when it is exactly one JSON object, else null."""
-    v = F.try_parse_json(text)
-    return F.when(F.ltrim(text).startswith("{") & v.isNotNull(), v)
-
-
 def with_parsed_object(df: DataFrame, text: str) -> DataFrame:
     """Add ``obj``: column ``text`` parsed as one JSON object (VARIANT), else null.
 
@@ -56,10 +50,6 @@ def with_fields(df: DataFrame, obj: str, fields: list[str]) -> DataFrame:
     return staged.select("*", *[F.schema_of_variant(F.col(f"_v_{f}")).alias(f"_t_{f}") for f in fields])
 
 
-def drop_fields(df: DataFrame, fields: list[str]) -> DataFrame:
-    return df.drop(*[f"_v_{f}" for f in fields], *[f"_t_{f}" for f in fields])
-
-
 def _v(field: str) -> Column:
     return F.col(f"_v_{field}")
 

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 VALUE_DECIMAL = "decimal(18,6)"
 # Exact representation of a count used as a divisor or dividend.
 COUNT_DECIMAL = "decimal(19,0)"
-# A value already rounded to two decimals.
-ROUNDED_DECIMAL = "decimal(22,2)"
 
 
 def col_of(c) -> Column:
@@ -28,10 +26,6 @@ def exact(c) -> Column:
     return col_of(c).try_cast(VALUE_DECIMAL)
 
 
-def exact_count(c) -> Column:
-    return col_of(c).cast(COUNT_DECIMAL)
-
-
 def zero_if_undefined(r: Column) -> Column:
     """Null, NaN and infinite ratios become 0."""
     return F.when(r.isNull() | F.isnan(r) | (F.abs(r) == float("inf")), F.lit(0.0)).otherwise(r)

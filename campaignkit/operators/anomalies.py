@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 
 SEGMENT_RULES = ("cpc", "ctr", "conversion")
-ROW_RULES = ("cpc", "conversion")
 
 
 def _as_exact(c: str) -> Column:

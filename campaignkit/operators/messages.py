@@ -14,7 +14,6 @@ from campaignkit.functions import json_codec as J
 from campaignkit.schemas import CAMPAIGN_MESSAGE_FIELDS, DIMENSIONS, EVENT_FIELDS
 
 ARRIVAL = ["timestamp", "partition", "offset"]
-RECORD_KEY = ["topic", "partition", "offset"]
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:

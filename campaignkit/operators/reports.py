@@ -177,8 +177,6 @@ def check_quality(report_row, max_duplicate_share: float = 0.05, max_null_share:
     return breaches
 
 
-SEGMENT_ORDER = SEGMENT_KEYS
-
 
 def spelling_variants(df: DataFrame, columns: list[str]) -> DataFrame:
     """Text values that differ only in case or surrounding spaces, per column.

@@ -191,8 +191,17 @@ def top_cost_campaigns(spark, tables_dir):
 
 
 def campaign_quality_report(spark, tables_dir):
-    """Validation counts over the fact table: copies, nulls, dates and impossible values."""
-    return reports.quality_report(campaigns(spark, tables_dir), AS_OF, DAYS)
+    """Validation counts over the fact table: copies, nulls, dates and impossible values.
+
+    The one-row report is materialized once, checked against the default
+    thresholds (breaches are logged as warnings; ``reports.check_quality`` can
+    also fail a load) and returned.
+    """
+    import logging
+    report = reports.quality_report(campaigns(spark, tables_dir), AS_OF, DAYS).checkpoint(eager=True)
+    for breach in reports.check_quality(report.collect()[0]):
+        logging.getLogger(__name__).warning("campaign facts: %s", breach)
+    return report
 
 
 # --- end-to-end jobs ----------------------------------------------------------------

@@ -2,8 +2,8 @@
 
 Each constant states, in plain SQL over the stored tables registered as views
 under their own names, what the query of the same name returns. Tests compare
-the Spark queries with them. Doubles are rounded half up on their shortest
-decimal form, as Spark's ``round`` does.
+the Spark queries with them. Ratios are rounded half up on their exact
+value with integer arithmetic.
 """
 
 DIMS = "country, region, city, age_group, gender, device_type, campaign_type, ad_group, keyword"
@@ -13,11 +13,6 @@ WINDOW_START = "DATE '2025-12-01'"
 AS_OF = "DATE '2025-12-31'"
 
 
-def _r2(x: str) -> str:
-    """Round half up to 2 decimals on the shortest decimal form of a double."""
-    return f"CAST(round(CAST(CAST(CAST(({x}) AS DOUBLE) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE)"
-
-
 def _ratio(num: str, den: str) -> str:
     return f"CASE WHEN ({den}) IS NULL OR ({num}) IS NULL OR ({den}) = 0 THEN 0.0 ELSE CAST(({num}) AS DOUBLE) / ({den}) END"
 

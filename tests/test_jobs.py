@@ -95,3 +95,14 @@ def test_rows_differing_by_null_versus_zero_are_both_summed(spark, scratch):
     out = run_campaign_analysis(spark, spark.createDataFrame(rows, CAMPAIGNS), scratch, D(2024, 1, 30))
     (row,) = read_published(spark, out.analytics_path).collect()
     assert (row.impressions, row.clicks, row.cost, row.conversions) == (200, 20, 10.0, 0.0)
+
+
+def test_quality_thresholds_warn_or_fail():
+    from campaignkit.operators.reports import check_quality
+    row = {"rows": 100, "distinct_rows": 90, "null_impressions": 0, "null_clicks": 6, "null_conversions": 0,
+           "null_cost": 0, "null_date": 1}
+    breaches = check_quality(row)
+    assert len(breaches) == 2 and "duplicate" in breaches[0] and "clicks" in breaches[1]
+    assert check_quality(row, max_duplicate_share=0.2, max_null_share=0.1) == []
+    with pytest.raises(ValueError):
+        check_quality(row, fail=True)
