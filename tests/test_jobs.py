@@ -106,3 +106,16 @@ def test_quality_thresholds_warn_or_fail():
     assert check_quality(row, max_duplicate_share=0.2, max_null_share=0.1) == []
     with pytest.raises(ValueError):
         check_quality(row, fail=True)
+
+
+def test_warehouse_load_writes_rejects(spark, sf001, scratch):
+    from campaignkit.plans import jobs
+    from campaignkit.plans import message_queries as mq
+    from campaignkit.plans import visit_queries as vq
+
+    counts = {r.table_name: r.row_count for r in jobs.warehouse_load(spark, sf001, scratch).collect()}
+    assert set(counts) == {"campaigns", "user_interactions", "kafka_events"}
+    visit_rejects = spark.read.parquet(f"{scratch}/visit_line_rejects")
+    assert visit_rejects.count() == vq.visit_line_rejects(spark, sf001).count() > 0
+    campaign_rejects = spark.read.parquet(f"{scratch}/campaign_load/campaign_rejects")
+    assert campaign_rejects.count() == mq.campaign_message_rejects(spark, sf001).count() > 0
