@@ -45,3 +45,16 @@ def test_csv_files_parse_by_header(spark, scratch):
     assert [r.line for r in bad] == ["7,oops,2025-02-01,1,0.5"]
     latest = {r.user_id: r.session_duration for r in v.latest_per_user(parsed).collect()}
     assert latest[1] == 151
+
+
+def test_create_if_absent_keeps_existing_rows(spark, scratch):
+    from campaignkit.schemas import VISITS
+    from campaignkit.sources.tables import append, create_if_absent
+
+    path = f"{scratch}/user_interactions"
+    assert create_if_absent(spark, path, VISITS)
+    assert spark.read.schema(VISITS).parquet(path).count() == 0
+    rows = spark.createDataFrame([(1, None, 2, 0.5, 30)], VISITS)
+    append(rows, path)
+    assert not create_if_absent(spark, path, VISITS)
+    assert spark.read.schema(VISITS).parquet(path).collect() == rows.collect()
