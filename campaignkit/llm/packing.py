@@ -107,6 +107,11 @@ def _tokenizer_column(definition, length: int):
     return pieces
 
 
+def default_tokenizer() -> str:
+    """Path of the vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset of each length; longest first, ties in the given order."""
     sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
@@ -160,5 +165,5 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_i
 
 
 def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents as pieces of 4096-token sequences; ``TOKENIZER_DIR`` names the vocabulary's folder."""
-    return pack_documents(read_corpus(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    """All documents as pieces of 4096-token sequences."""
+    return pack_documents(read_corpus(spark, tables_dir, "documents"), default_tokenizer())
