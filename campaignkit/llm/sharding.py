@@ -4,37 +4,36 @@ Documents start in shards by hash. Then, in rounds of balanced label
 propagation, each document looks for the shard where most documents linked to
 it are and asks to move there. A shard admits no more than its quota leaves
 room for; which links are admitted is decided by hash, so linked documents move
-together. Rounds go on while the number of cut links falls. At last all
-documents are numbered in the order of their shards and cut into equal runs, so
-that the counts differ by one at most.
+together. Rounds go on while the number of cut links falls. At last documents
+without links, and groups too large for one shard, fill the room that is left,
+so that the counts differ by one at most.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignkit.llm.storage import read_corpus, stored
 from campaignkit.operators.keys import assign_sequential_ids
 
 SHARDS = 40
-#: Documents that a shard may hold between rounds, relative to an even share.
-QUOTA = 1.2
+#: Linked documents that a shard may admit, relative to an even share of all documents.
+QUOTA = 0.9
 #: Bytes counted for each document besides its text.
 ROW_BYTES = 16
 
 
-def propagate(rows: DataFrame, members: DataFrame, shards: int = SHARDS, quota: float = QUOTA) -> DataFrame:
-    """(row, shard, linked) for each row of ``rows``, after label propagation over ``members`` (row, link).
+def propagate(rows: DataFrame, members: DataFrame, capacity: float, shards: int = SHARDS) -> DataFrame:
+    """(row, shard) for each row with links, after label propagation over ``members`` (row, link).
 
-    Rows are linked when they share a value of ``link``.
+    Rows are linked when they share a value of ``link``. Links among more rows
+    than ``capacity`` can't be kept in one shard and are left out.
     """
-    shared = members.groupBy("link").agg(F.count("*").alias("size")).filter("size > 1")
+    shared = members.groupBy("link").agg(F.count("*").alias("size")).filter((F.col("size") > 1) & (F.col("size") <= capacity))
     members = stored(members.join(shared, "link").select("row", "link", "size"), "shard-links")
-    linked = members.select("row").distinct().withColumn("linked", F.lit(True))
-    placed = stored(rows.select("row", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard"))
-                    .join(linked, "row", "left").withColumn("linked", F.coalesce("linked", F.lit(False))), "shard-places")
-    capacity, before = quota * rows.count() / shards, None
+    placed = stored(members.select("row", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard")).distinct(), "shard-places")
+    before = None
     while True:
         votes = members.join(placed, "row").groupBy("link", "shard").agg(F.count("*").alias("votes"), F.max("size").alias("size"))
         strongest = stored(votes.groupBy("link").agg(
@@ -46,21 +45,24 @@ def propagate(rows: DataFrame, members: DataFrame, shards: int = SHARDS, quota:
         before = cut
         asked = members.join(strongest.select("link", "votes", "wanted"), "link").groupBy("row").agg(
             F.max(F.struct("votes", "link", "wanted")).alias("best")).select("row", "best.link", "best.wanted")
-        asked = placed.join(asked, "row", "left")
-        moves = F.coalesce(F.col("wanted") != F.col("shard"), F.lit(False))
+        asked = placed.join(asked, "row")
+        moves = F.col("wanted") != F.col("shard")
         # One row per pair of shards: what leaves a shard makes room in it.
         flows = asked.groupBy("shard", F.when(moves, F.col("wanted")).alias("wanted")).count().collect()
-        load = {s: 0 for s in range(shards)}
-        leaving, coming = dict(load), dict(load)
+        staying, coming = [0] * shards, [0] * shards
         for flow in flows:
-            load[flow["shard"]] += flow["count"]
-            if flow["wanted"] is not None:
-                leaving[flow["shard"]] += flow["count"]
+            if flow["wanted"] is None:
+                staying[flow["shard"]] += flow["count"]
+            else:
                 coming[flow["wanted"]] += flow["count"]
-        admitted = F.array(*(F.lit(max(0.0, min(1.0, (capacity - load[s] + leaving[s]) / max(coming[s], 1)))) for s in range(shards)))
+        admitted = F.array(*(F.lit(max(0.0, min(1.0, (capacity - staying[s]) / max(coming[s], 1)))) for s in range(shards)))
         luck = F.pmod(F.xxhash64("link"), F.lit(1_000_003)) / 1_000_003
         moved = moves & (luck < F.get(admitted, F.col("wanted")))
-        placed = stored(asked.select("row", F.when(moved, F.col("wanted")).otherwise(F.col("shard")).alias("shard"), "linked"), "shard-places")
+        placed = stored(asked.select("row", F.when(moved, F.col("wanted")).otherwise(F.col("shard")).alias("shard")), "shard-places")
+
+
+def _numbered(rows: DataFrame, order: list[str]) -> DataFrame:
+    return stored(assign_sequential_ids(rows, order, F.lit(-1), "number"), "shard-numbers")
 
 
 def shard_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shards: int = SHARDS) -> DataFrame:
@@ -75,18 +77,31 @@ def shard_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.col(f"`{id_column}`").alias("id"), (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("link"),
         F.monotonically_increasing_id().alias("row")), "shard-rows")
-    placed = propagate(rows, rows.select("row", "link"), shards)
-    # Unlinked documents stand at both ends of their shard, where the cuts then fall.
-    ends = F.when(F.col("linked"), 1).otherwise(2 * F.pmod(F.xxhash64("row"), F.lit(2))).alias("place")
-    numbered = assign_sequential_ids(rows.join(placed, "row").select("id", "size", "text_crc32", "link", "row", "shard", ends),
-                                     ["shard", "place", "link", "row"], F.lit(-1), "number")
-    # Shards 0 to extra-1 hold one document more than the others.
-    share, extra = divmod(rows.count(), shards)
-    number, large = F.col("number"), extra * (share + 1)
-    shard = F.when(number < large, F.floor(number / (share + 1))).otherwise(extra + F.floor((number - large) / max(share, 1)))
-    first = F.when(number < large, shard * (share + 1)).otherwise(large + (shard - extra) * share)
-    return numbered.select(F.col("id").alias(id_column), "size", "text_crc32", shard.cast("int").alias("shard"),
-                           (number - first).cast("long").alias("slot"))
+    count = rows.count()
+    targets = [count // shards + (s < count % shards) for s in range(shards)]
+    placed = propagate(rows, rows.select("row", "link"), QUOTA * count / shards, shards)
+
+    def per_shard(values: list[int], shard: Column) -> Column:
+        return F.get(F.array(*(F.lit(v).cast("long") for v in values)), shard)
+
+    # Linked documents are numbered shard by shard, and stay as far as their shard has room.
+    linked = _numbered(rows.join(placed, "row"), ["shard", "link", "row"])
+    held = {r["shard"]: r["count"] for r in linked.groupBy("shard").count().collect()}
+    before = [sum(held.get(i, 0) for i in range(s)) for s in range(shards)]
+    slot = F.col("number") - per_shard(before, F.col("shard"))
+    fits = slot < per_shard(targets, F.col("shard"))
+    result = ["id", "size", "text_crc32", "shard", "slot"]
+    staying = linked.filter(fits).withColumn("slot", slot).select(result)
+
+    # All others fill the free slots in the order of their links, which keeps large groups in few shards.
+    loose = rows.join(placed, "row", "left_anti").unionByName(linked.filter(~fits).select(rows.columns))
+    taken = [min(held.get(s, 0), targets[s]) for s in range(shards)]
+    starts = [sum(targets[:s]) - sum(taken[:s]) for s in range(shards)]
+    loose = _numbered(loose, ["link", "row"])
+    shard = F.size(F.filter(F.array(*(F.lit(s).cast("long") for s in starts)), lambda s: s <= F.col("number"))) - 1
+    loose = loose.withColumn("shard", shard.cast("int"))
+    filling = loose.withColumn("slot", F.col("number") - per_shard(starts, F.col("shard")) + per_shard(taken, F.col("shard")))
+    return staying.unionByName(filling.select(result)).withColumnRenamed("id", id_column)
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
