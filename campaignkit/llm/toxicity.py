@@ -33,7 +33,7 @@ MOST_TERMS = 20_000
 #: Least log-likelihood ratio of a kept term. Chance exceeds 28 once in ten million terms.
 LEAST_RATIO = 28.0
 
-PREFIX, NEIGHBOURS, BLOCK = 5, 15, 64
+PREFIX, NEIGHBOURS, BLOCK = 5, 15, 1024
 #: Similarity of the background vote that every search starts with.
 BACKGROUND = 0.2
 THRESHOLD = 0.3
@@ -103,7 +103,7 @@ class Examples:
                 if (term, block) in self.postings:
                     places, weights = self.postings[term, block]
                     scores[places] += weight * weights
-            hit = np.flatnonzero(scores)
+            hit = np.flatnonzero(scores > (max(cosines[-1] - 1e-11, 0) if len(ids) >= k else 0))
             ids, cosines = np.concatenate([ids, block * BLOCK + hit]), np.concatenate([cosines, scores[hit]])
             best = np.lexsort((ids, -np.round(cosines, 12)))[:k]
             ids, cosines = ids[best], cosines[best]
