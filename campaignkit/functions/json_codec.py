@@ -20,6 +20,8 @@ ISO_LOCAL_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0
 # Timestamps are sent as ISO-8601 local time with six fraction digits.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+_END = "end of message"
+
 
 def message_text(value: str = "value") -> Column:
     """The message bytes decoded as UTF-8 text (null stays null)."""
@@ -33,8 +35,12 @@ def with_parsed_object(df: DataFrame, text: str) -> DataFrame:
     derived from ``obj`` cannot be pushed below that generator, so each
     message is parsed exactly once instead of once per filter reference.
     """
-    parsed = df.select("*", F.explode(F.array(F.try_parse_json(F.col(text)))).alias("_parsed"))
-    obj = F.when(F.ltrim(F.col(text)).startswith("{"), F.col("_parsed"))
+    # The parser stops after the first value. Inside an array that goes on, text after the object is an error.
+    wrapped = F.concat(F.lit("["), F.col(text), F.lit(f',"{_END}"]'))
+    parsed = df.select("*", F.explode(F.array(F.try_parse_json(wrapped))).alias("_parsed"))
+    alone = F.try_variant_get("_parsed", "$[1]", "string") == _END
+    value = F.variant_get("_parsed", "$[0]", "variant")
+    obj = F.when(alone & F.schema_of_variant(value).startswith("OBJECT"), value)
     return parsed.select(*df.columns, obj.alias("obj"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact representation of one money or fractional measure value.
-VALUE_DECIMAL = "decimal(18,6)"
+VALUE_DECIMAL = "decimal(22,6)"
 # Exact representation of a count used as a divisor or dividend.
 COUNT_DECIMAL = "decimal(19,0)"
 
@@ -22,8 +22,9 @@ def col_of(c) -> Column:
 
 
 def exact(c) -> Column:
-    """A double measure as an exact decimal (null when it is not a finite number)."""
-    return col_of(c).try_cast(VALUE_DECIMAL)
+    """A double measure as an exact decimal: null for NaN and infinity, an error from 10^16 on."""
+    value = col_of(c).cast("double")
+    return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), col_of(c).cast(VALUE_DECIMAL))
 
 
 def zero_if_undefined(r: Column) -> Column:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from campaignkit.session import checkpointed
+
 # Position bits that monotonically_increasing_id keeps below the partition index.
 _POSITION_BITS = 33
 
@@ -23,7 +25,7 @@ def assign_sequential_ids(df: DataFrame, order: list[str], base: Column, id_col:
     ``order`` must be unique per row for the result to be repeatable. ``base``
     may be a literal or a scalar subquery (for example the largest existing id).
     """
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    ordered = checkpointed(df.repartitionByRange(*order).sortWithinPartitions(*order))
     pid = F.spark_partition_id()
     positioned = ordered.select(
         "*", pid.alias("_part"),

@@ -22,6 +22,7 @@ from campaignkit.operators.anomalies import any_rule, rule_columns
 from campaignkit.operators.cleaning import drop_duplicate_rows, fill_nulls
 from campaignkit.functions.ratios import rounded_ratio_of_longs
 from campaignkit.schemas import COUNT_MEASURES, MEASURES, MONEY_MEASURES, SEGMENT_KEYS
+from campaignkit.session import checkpointed
 
 
 def segment_metrics_by_date(campaigns: DataFrame, start: dt.date, end: dt.date, days: int = 30,
@@ -64,8 +65,8 @@ def rolling_anomaly_counts(spark: SparkSession, campaigns: DataFrame, start: dt.
                            days: int = 30, multiplier: float = 3.0, conversion_limit: float = 100.0) -> DataFrame:
     """Per analysis date: published segments and anomalous segments against that date's own means."""
     # Read twice below (per-date statistics, then the flags): materialize once on shared storage.
-    published = segment_metrics_by_date(campaigns, start, end, days, keep_keys=False).select(
-        "as_of", "ctr", "conversion_rate", "cpc").checkpoint(eager=True)
+    published = checkpointed(segment_metrics_by_date(campaigns, start, end, days, keep_keys=False).select(
+        "as_of", "ctr", "conversion_rate", "cpc"))
     exact = {m: F.col(m).cast("decimal(38,12)") for m in ("cpc", "ctr")}
     # One row per analysis date: the period length bounds the broadcast side.
     stats = published.groupBy("as_of").agg(
@@ -89,15 +90,15 @@ def iterative_trimming(published: DataFrame, keys: list[str], multiplier: float
     it. The loop stops at the first round that flags nothing. The flag state is
     checkpointed every round, so lineage stays one round long.
     """
-    state = published.select(*keys, "ctr", "conversion_rate", "cpc",
-                             F.lit(None).cast("int").alias("round")).checkpoint(eager=True)
+    state = checkpointed(published.select(*keys, "ctr", "conversion_rate", "cpc",
+                             F.lit(None).cast("int").alias("round")))
     for k in range(1, max_rounds + 1):
         pool = state.where(F.col("round").isNull())
         rule = any_rule(rule_columns(pool, multiplier, conversion_limit))
         if pool.where(rule).isEmpty():
             break
         marked = F.when(F.col("round").isNull() & rule, F.lit(k)).otherwise(F.col("round")).cast("int")
-        state = state.select(*keys, "ctr", "conversion_rate", "cpc", marked.alias("round")).checkpoint(eager=True)
+        state = checkpointed(state.select(*keys, "ctr", "conversion_rate", "cpc", marked.alias("round")))
     return state.where(F.col("round").isNotNull())
 
 

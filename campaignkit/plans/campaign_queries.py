@@ -17,7 +17,7 @@ from campaignkit.operators.metrics import published_segments, row_level_metrics,
 from campaignkit.functions.report_text import campaign_report
 from campaignkit.plans.analysis import read_published, run_campaign_analysis
 from campaignkit.schemas import SEGMENT_KEYS
-from campaignkit.session import run_dir
+from campaignkit.session import checkpointed, run_dir
 from campaignkit.sources.tables import read_table
 
 # Analysis date of the stored campaign data and the trailing window length.
@@ -36,7 +36,7 @@ def published(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> D
 def published_once(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Published segments materialized in the checkpoint folder, for queries that read them twice
     (the rows and their global means), so the fact table is scanned once."""
-    return published(spark, tables_dir, as_of).checkpoint(eager=True)
+    return checkpointed(published(spark, tables_dir, as_of))
 
 
 # --- cleaning steps -------------------------------------------------------------
@@ -150,7 +150,7 @@ def row_anomalies(spark, tables_dir):
     from campaignkit.plans.row_analysis import row_anomalies as detect_rows
     rows = row_level_metrics(fill_nulls(drop_duplicate_rows(campaigns(spark, tables_dir))))
     # Read twice (the rows and their mean): materialize once.
-    return detect_rows(rows.checkpoint(eager=True))
+    return detect_rows(checkpointed(rows))
 
 
 # --- dashboard and report tables ------------------------------------------------------
@@ -198,7 +198,7 @@ def campaign_quality_report(spark, tables_dir):
     also fail a load) and returned.
     """
     import logging
-    report = reports.quality_report(campaigns(spark, tables_dir), AS_OF, DAYS).checkpoint(eager=True)
+    report = checkpointed(reports.quality_report(campaigns(spark, tables_dir), AS_OF, DAYS))
     for breach in reports.check_quality(report.collect()[0]):
         logging.getLogger(__name__).warning("campaign facts: %s", breach)
     return report

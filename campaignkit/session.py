@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the jobs in this package at any scale.
 RECOMMENDED_CONF = {
@@ -63,11 +63,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="campaignkit-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     sc.setCheckpointDir(folder)
     return folder
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the session's checkpoint folder, which is set up first if need be."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one job run."""
     return f"{ensure_checkpoint_dir(spark)}/campaignkit/{label}-{uuid.uuid4().hex[:12]}"

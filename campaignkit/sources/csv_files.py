@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from campaignkit.session import checkpointed
+
 
 def write_csv(df: DataFrame, path: str, columns: list[str]) -> None:
     """Replace the CSV folder at ``path``: every part file starts with the header.
@@ -39,7 +41,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("_pos"))
-    lines = raw.checkpoint(eager=True)
+    lines = checkpointed(raw)
     blocks = lines.groupBy("file_name", "block_start").agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)

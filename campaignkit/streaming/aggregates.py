@@ -12,18 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 from campaignkit.functions.ratios import exact, safe_ratio
 from campaignkit.operators import messages as msg
 from campaignkit.streaming.batch_table import BatchTable
+from campaignkit.streaming.ingest import LEDGER, POSITION, fresh_records, write_ledger
 
 
-def running_campaign_totals(stream: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
-    """A streaming aggregate: accepted records and measure sums per campaign name.
+SUMS = ["records", "impressions", "clicks", "conversions", "cost"]
+PARTIALS = T.StructType([
+    T.StructField("name", T.StringType()), *(T.StructField(c, T.LongType()) for c in SUMS[:3]),
+    *(T.StructField(c, T.DecimalType(38, 6)) for c in SUMS[3:])])
 
-    A record delivered twice carries the same broker time, so duplicates are
-    dropped within a watermark on that time; the dedup state stays bounded
-    while the totals state holds one row per name.
-    """
-    decoded = msg.decode_campaigns(stream).withColumn("_arrival", F.col("broker_time").cast("timestamp"))
-    unique = decoded.withWatermark("_arrival", dedup_delay).dropDuplicatesWithinWatermark(["partition", "offset"])
-    return unique.groupBy("name").agg(
+
+def campaign_sums(records: DataFrame) -> DataFrame:
+    """Accepted records and measure sums per campaign name."""
+    return records.groupBy("name").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.col("impressions").cast("bigint")).alias("impressions"),
         F.sum(F.col("clicks").cast("bigint")).alias("clicks"),
@@ -33,15 +33,29 @@ def running_campaign_totals(stream: DataFrame, dedup_delay: str = "1 hour") -> D
 
 
 def publish_totals(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep ``path`` equal to the latest complete totals (rewritten on every trigger)."""
+    """Keep ``path`` equal to the latest complete totals (rewritten on every trigger).
+
+    Each batch adds one row of partial sums per name; records delivered again
+    are found by their positions. These tables lie beside ``path``.
+    """
+    spark = stream.sparkSession
+    partials, ledger = BatchTable(f"{path}_partials", PARTIALS), BatchTable(f"{path}_ledger", LEDGER)
+    positions = BatchTable(f"{path}_positions", T.StructType(POSITION))
+    for table in (partials, ledger, positions):
+        table.create(spark)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("name", "records", "impressions", "clicks",
-                      F.col("conversions").cast("double").alias("conversions"),
-                      F.col("cost").cast("double").alias("cost"))
+        session = batch.sparkSession
+        fresh = fresh_records(batch, ledger, [positions], batch_id).persist()
+        partials.write(campaign_sums(msg.decode_campaigns(fresh)), batch_id)
+        positions.write(fresh, batch_id)
+        write_ledger(ledger, fresh, None, batch_id)
+        fresh.unpersist()
+        totals = partials.read(session, before=batch_id + 1).groupBy("name").agg(*(F.sum(c).alias(c) for c in SUMS))
+        (totals.withColumns({c: F.col(c).cast("double") for c in SUMS[3:]})
          .write.mode("overwrite").parquet(path))
 
-    writer = (running_campaign_totals(stream).writeStream.outputMode("complete")
-              .foreachBatch(write).option("checkpointLocation", checkpoint))
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
