@@ -90,30 +90,6 @@ def rounded_ratio(num: Column, den: Column, factor: int = 1, digits: int = 2, as
             .otherwise(wide))
 
 
-def rounded_ratio_of_longs(num: Column, num_scale: int, den: Column, factor: int = 1, digits: int = 2) -> Column:
-    """Like ``rounded_ratio`` for 64-bit inputs: ``num`` holds units of 10**-num_scale, ``den`` a count.
-
-    Computes ``round(factor * (num / 10**num_scale) / den, digits)`` half away
-    from zero with integer arithmetic only; values too large for 64 bits take
-    the exact decimal path. Returns a double.
-    """
-    import math
-    a, b = factor * 10**digits, 10**num_scale
-    g = math.gcd(a, b)
-    a, b = a // g, b // g
-    n = num * F.lit(a)
-    d = den * F.lit(b)
-    q = F.call_function("div", F.abs(n) * 2 + F.abs(d), F.abs(d) * 2)
-    narrow = (F.signum(n).cast("bigint") * F.signum(d).cast("bigint") * q).cast("double") / F.lit(float(10**digits))
-    fits = (F.abs(num) < F.lit(_LONG_SAFE // (2 * a))) & (F.abs(den) < F.lit(_LONG_SAFE // (2 * b)))
-    exact_num = num.cast("decimal(38,0)") / F.lit(10**num_scale).cast(f"decimal({num_scale + 1},0)") \
-        if num_scale else num
-    wide = rounded_ratio(exact_num.cast("decimal(32,6)"), den, factor, digits, as_double=True)
-    return (F.when(den.isNull() | (den == 0) | num.isNull(), F.lit(0.0))
-            .when(fits, narrow)
-            .otherwise(wide))
-
-
 def round2(c) -> Column:
     """Round half up to 2 decimals and return a double.
 

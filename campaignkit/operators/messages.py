@@ -35,7 +35,16 @@ def parsed_records(messages: DataFrame) -> DataFrame:
     """
     if "obj" in messages.columns:
         return messages
-    return J.with_parsed_object(distinct_records(messages).select("*", J.message_text().alias("text")), "text")
+    return parsed_copies(distinct_records(messages))
+
+
+def parsed_copies(messages: DataFrame) -> DataFrame:
+    """Every row with its parsed object, copies of a record included.
+
+    For reports that pick the earliest record per event id: copies can't change
+    it, and the message bytes need no shuffle.
+    """
+    return J.with_parsed_object(messages.select("*", J.message_text().alias("text")), "text")
 
 
 def _reject_reason(extra: Column | None = None) -> Column:
@@ -119,9 +128,9 @@ def first_events(events: DataFrame) -> DataFrame:
     return first_per_key(events, "event_id", order, EVENT_FIELDS[1:])
 
 
-def ingested_events(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """The event table after ingesting ``events``: stored rows, plus the first record of each new id."""
-    new = first_events(events).join(stored.select("event_id"), "event_id", "left_anti")
+def ingested_events(stored: DataFrame, first: DataFrame) -> DataFrame:
+    """The event table after ingestion: stored rows, plus the ``first`` record of each new id."""
+    new = first.join(stored.select("event_id"), "event_id", "left_anti")
     return stored.select(*EVENT_FIELDS).unionByName(new.select(*EVENT_FIELDS))
 
 

@@ -13,6 +13,7 @@ holds one row per distinct day, so a hot segment never gathers its fact rows.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from campaignkit.operators.aggregates import exact_totals
 from campaignkit.operators.anomalies import any_rule, rule_columns
 from campaignkit.operators.cleaning import drop_duplicate_rows, fill_nulls
-from campaignkit.functions.ratios import rounded_ratio_of_longs
-from campaignkit.schemas import COUNT_MEASURES, MEASURES, MONEY_MEASURES, SEGMENT_KEYS
+from campaignkit.operators.metrics import publish_metrics
+from campaignkit.schemas import MEASURES, SEGMENT_KEYS
 from campaignkit.session import checkpointed
 
 
@@ -29,19 +30,16 @@ def segment_metrics_by_date(campaigns: DataFrame, start: dt.date, end: dt.date,
                             keys: list[str] = SEGMENT_KEYS, keep_keys: bool = True) -> DataFrame:
     """Published segment rows (with ``as_of``) of every analysis date from ``start`` to ``end``.
 
-    Without ``keep_keys`` the expanded rows carry only the date and the
-    metrics, which is all that per-date statistics need. Money is carried as
-    exact 64-bit micro-units through the running sums, so the per-date rows,
-    which are many, use integer arithmetic only.
+    The metrics of a (segment, day) row are the same at every date it serves, so
+    they are computed once, before the row is expanded. Without ``keep_keys``
+    the expanded rows carry only the date and the published measures, which is
+    all that per-date statistics need.
     """
     earliest = start - dt.timedelta(days=days)
     clean = fill_nulls(drop_duplicate_rows(campaigns.where(F.col("date") >= F.lit(earliest))))
-    per_day = exact_totals(clean, [*keys, "date"]).select(
-        *keys, "date", *COUNT_MEASURES,
-        *[(F.col(m) * F.lit(10**6).cast("decimal(7,0)")).cast("bigint").alias(m) for m in MONEY_MEASURES])
     w = Window.partitionBy(*keys).orderBy(F.col("date").desc())
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    suffix = per_day.select(
+    suffix = exact_totals(clean, [*keys, "date"]).select(
         *keys, "date",
         F.lead("date").over(w).alias("previous_day"),
         *[F.sum(m).over(running).alias(m) for m in MEASURES],
@@ -49,16 +47,9 @@ def segment_metrics_by_date(campaigns: DataFrame, start: dt.date, end: dt.date,
     first_as_of = F.greatest(F.lit(start), F.coalesce(F.date_add("previous_day", days + 1), F.lit(start)))
     last_as_of = F.least(F.lit(end), F.date_add("date", days))
     carried = keys if keep_keys else []
-    served = suffix.where(first_as_of <= last_as_of).select(
-        F.explode(F.sequence(first_as_of, last_as_of)).alias("as_of"), *carried, *COUNT_MEASURES, *MONEY_MEASURES)
-    money = {m: F.col(m) for m in MONEY_MEASURES}
-    return served.select(
-        "as_of", *carried, *COUNT_MEASURES,
-        *[F.round(money[m].cast("decimal(38,0)") / F.lit(10**6), 2).cast("double").alias(m) for m in MONEY_MEASURES],
-        rounded_ratio_of_longs(F.col("clicks"), 0, F.col("impressions"), 100).alias("ctr"),
-        rounded_ratio_of_longs(money["conversions"], 6, F.col("clicks"), 100).alias("conversion_rate"),
-        rounded_ratio_of_longs(money["cost"], 6, F.col("clicks")).alias("cpc"),
-    )
+    served = suffix.where(first_as_of <= last_as_of).withColumn("dates", F.sequence(first_as_of, last_as_of))
+    published = publish_metrics(served, [*carried, "dates"])
+    return published.select(F.explode("dates").alias("as_of"), *[c for c in published.columns if c != "dates"])
 
 
 def rolling_anomaly_counts(spark: SparkSession, campaigns: DataFrame, start: dt.date, end: dt.date,
@@ -83,7 +74,7 @@ def rolling_anomaly_counts(spark: SparkSession, campaigns: DataFrame, start: dt.
 
 
 def iterative_trimming(published: DataFrame, keys: list[str], multiplier: float = 3.0,
-                       conversion_limit: float = 100.0, max_rounds: int = 1000) -> DataFrame:
+                       conversion_limit: float = 100.0) -> DataFrame:
     """Flag anomalies round by round, recomputing the means without the rows already flagged.
 
     Round 1 uses means over all rows; round k uses the rows not flagged before
@@ -92,7 +83,7 @@ def iterative_trimming(published: DataFrame, keys: list[str], multiplier: float
     """
     state = checkpointed(published.select(*keys, "ctr", "conversion_rate", "cpc",
                              F.lit(None).cast("int").alias("round")))
-    for k in range(1, max_rounds + 1):
+    for k in count(1):  # every round flags a row, so this ends
         pool = state.where(F.col("round").isNull())
         rule = any_rule(rule_columns(pool, multiplier, conversion_limit))
         if pool.where(rule).isEmpty():

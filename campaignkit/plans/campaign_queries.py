@@ -139,7 +139,7 @@ def segment_anomaly_threshold_sweep(spark, tables_dir):
 
 
 def row_level_analytics(spark, tables_dir):
-    """Publish every cleaned fact row with cpc and conversion ratio (table ``analytics``)."""
+    """Publish every cleaned fact row with cpc and conversion ratio (table ``analytics``), and the anomalous ones."""
     from campaignkit.plans.row_analysis import run_row_analysis
     out = run_row_analysis(spark, campaigns(spark, tables_dir), run_dir(spark, "row-analytics"))
     return spark.read.parquet(out.analytics_path)
@@ -303,7 +303,8 @@ def warehouse_table_roundtrip(spark, tables_dir):
     import uuid
     from campaignkit.sources.tables import overwrite_catalog_table
     name = f"campaigns_{uuid.uuid4().hex[:8]}"
-    overwrite_catalog_table(campaigns(spark, tables_dir), name, f"{run_dir(spark, 'warehouse-table')}/{name}", "id")
+    overwrite_catalog_table(campaigns(spark, tables_dir), name, f"{run_dir(spark, 'warehouse-table')}/{name}",
+                            ["id", "date", "city", "keyword"])
     return spark.read.table(name)
 
 

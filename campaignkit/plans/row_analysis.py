@@ -1,6 +1,6 @@
 """Row-level analytics job: every cleaned fact row with its cost per click and
-conversion ratio, published as table ``analytics``; anomalous rows are shown
-as a second result.
+conversion ratio, published as table ``analytics``; anomalous rows are
+published as a second table, ``row_anomalies``.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from campaignkit.sources.tables import overwrite
 @dataclass
 class RowAnalysis:
     analytics_path: str
-    anomalies: DataFrame
+    anomalies_path: str
 
 
 def row_anomalies(rows: DataFrame, multiplier: float = 3.0, ratio_limit: float = 1.0) -> DataFrame:
@@ -33,6 +33,7 @@ def run_row_analysis(spark: SparkSession, campaigns: DataFrame, out_dir: str,
                      multiplier: float = 3.0, ratio_limit: float = 1.0) -> RowAnalysis:
     path = f"{out_dir}/analytics"
     overwrite(row_level_metrics(fill_nulls(drop_duplicate_rows(campaigns))), path)
-    published = spark.read.parquet(path)
-    return RowAnalysis(path, row_anomalies(published, multiplier, ratio_limit))
+    anomalies_path = f"{out_dir}/row_anomalies"
+    overwrite(row_anomalies(spark.read.parquet(path), multiplier, ratio_limit), anomalies_path)
+    return RowAnalysis(path, anomalies_path)
 

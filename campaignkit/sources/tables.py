@@ -29,6 +29,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def read_or_create(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Table ``name`` of ``folder``, or an empty one with its declared schema where there is none yet."""
+    if path_exists(spark, table_path(folder, name)):
+        return read_table(spark, folder, name)
+    return spark.createDataFrame([], TABLE_SCHEMAS[name])
+
+
 def create_if_absent(spark: SparkSession, path: str, schema: T.StructType, partition_by: list[str] | None = None) -> bool:
     """Create an empty typed table at ``path`` unless one exists; True when created."""
     if path_exists(spark, path):
@@ -48,6 +55,29 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     writer.parquet(path)
 
 
+def newest_version(spark: SparkSession, path: str) -> int | None:
+    """Number of the newest complete version of the versioned table at ``path``; None without any."""
+    if not path_exists(spark, path):
+        return None
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [f.getPath().getName() for f in files]
+    complete = [int(n.removeprefix("version-")) for n in names
+                if n.startswith("version-") and path_exists(spark, f"{path}/{n}/_SUCCESS")]
+    return max(complete, default=None)
+
+
+def write_version(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the next version of the table at ``path`` and return that version's folder.
+
+    Earlier versions stay, so ``df`` may read the current one, and readers see
+    the new version only once it is complete.
+    """
+    target = f"{path}/version-{(newest_version(df.sparkSession, path) or 0) + 1}"
+    overwrite(df, target)
+    return target
+
+
 def append(df: DataFrame, path: str) -> None:
     """Append ``df`` to the table at ``path`` in one bulk write."""
     df.write.mode("append").parquet(path)
@@ -64,14 +94,14 @@ def overwrite_if_nonempty(df: DataFrame, path: str) -> bool:
     return True
 
 
-def overwrite_catalog_table(df: DataFrame, name: str, path: str, range_column: str | None = None,
+def overwrite_catalog_table(df: DataFrame, name: str, path: str, range_columns: list[str] | None = None,
                             ranges: int | None = None) -> None:
     """Replace catalog table ``name`` (files at ``path``) with ``df``, schema included.
 
-    With ``range_column`` the rows are range-partitioned first, so every file
-    holds one contiguous range of that column and a later read scans the
-    ranges in parallel tasks.
+    With ``range_columns`` the rows are range-partitioned first, so every file
+    holds one contiguous range of them and a later read scans the ranges in
+    parallel tasks. Columns after the first divide the rows of a frequent key.
     """
-    if range_column:
-        df = df.repartitionByRange(ranges, range_column) if ranges else df.repartitionByRange(range_column)
+    if range_columns:
+        df = df.repartitionByRange(*([ranges] if ranges else []), *range_columns)
     df.write.mode("overwrite").option("path", path).format("parquet").saveAsTable(name)

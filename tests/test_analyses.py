@@ -123,3 +123,13 @@ def test_sampled_means_are_close_to_full_means(spark, sf001):
     assert 0.05 * n < r.sampled_segments < 0.2 * n
     assert abs(r.mean_cpc - full[0]) <= 5 * r.stderr_cpc
     assert abs(r.mean_ctr - full[1]) <= 5 * r.stderr_ctr
+
+
+def test_backfill_sums_large_money_exactly(spark):
+    import datetime as dt
+    from campaignkit.operators.rolling import segment_metrics_by_date
+    from campaignkit.schemas import CAMPAIGNS
+    rows = [(1, "n", 1000, 10, 1.0, cost, dt.date(2025, 12, day), *"abcdefghi") for cost, day in ((2e13, 1), (5.0, 2))]
+    day = dt.date(2025, 12, 3)
+    (got,) = segment_metrics_by_date(spark.createDataFrame(rows, CAMPAIGNS), day, day).collect()
+    assert (got.cost, got.cpc) == (20_000_000_000_005.0, 1_000_000_000_000.25)

@@ -119,3 +119,27 @@ def test_warehouse_load_writes_rejects(spark, sf001, scratch):
     assert visit_rejects.count() == vq.visit_line_rejects(spark, sf001).count() > 0
     campaign_rejects = spark.read.parquet(f"{scratch}/campaign_load/campaign_rejects")
     assert campaign_rejects.count() == mq.campaign_message_rejects(spark, sf001).count() > 0
+
+
+def _visit_lines(spark, folder, *lines):
+    """Store one invented visit file as incoming lines; ``folder`` holds no other table but the topics."""
+    from campaignkit.schemas import TABLE_SCHEMAS
+    every = ["user_id,visit_date,page_views,bounce_rate,session_duration", *lines]
+    rows = [("visits.csv", dt.datetime(2025, 12, 1), i, line) for i, line in enumerate(every, 1)]
+    spark.createDataFrame(rows, TABLE_SCHEMAS["visit_csv_lines"]).write.parquet(f"{folder}/visit_csv_lines.parquet")
+
+
+def test_a_later_load_keeps_the_users_of_an_earlier_one(spark, scratch):
+    from campaignkit.plans.jobs import load_visits
+    _visit_lines(spark, f"{scratch}/first", "1,2025-12-01,3,0.5,10", "2,2025-12-01,4,0.5,10")
+    _visit_lines(spark, f"{scratch}/second", "2,2025-12-02,9,0.5,10", "3,2025-12-02,5,0.5,10")
+    load_visits(spark, f"{scratch}/first", f"{scratch}/warehouse")  # no stored table yet
+    for _ in range(2):
+        table = load_visits(spark, f"{scratch}/second", f"{scratch}/warehouse").table
+        assert {r.user_id: r.page_views for r in table.collect()} == {1: 3, 2: 9, 3: 5}
+
+
+def test_row_analysis_publishes_its_anomalies(spark, scratch):
+    from campaignkit.plans.row_analysis import run_row_analysis
+    out = run_row_analysis(spark, spark.createDataFrame(EDGE_ROWS, CAMPAIGNS), scratch)
+    assert {r.id for r in spark.read.parquet(out.anomalies_path).collect()} == {9, 11}

@@ -51,3 +51,7 @@ def test_messages_are_parsed_once_and_deduplicated_by_hash(spark, sf001):
         plan = _plan(df)
         assert plan.count("parseJson") == 1
         assert "SortAggregate" not in plan
+
+
+def test_event_reports_shuffle_no_message_bodies(spark, sf001):
+    assert _plan(mq.late_event_report(spark, sf001)).count("Exchange hashpartitioning") == 1
