@@ -20,8 +20,8 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.decode_events(read_table(spark, tables_dir, "event_messages"))
 
 
-def _first_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg.first_events(msg.decode_events(msg.parsed_copies(read_table(spark, tables_dir, "event_messages"))))
+def _event_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return msg.decode_events(msg.parsed_copies(read_table(spark, tables_dir, "event_messages")))
 
 
 def _campaign_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,12 +64,12 @@ def duplicate_event_report(spark, tables_dir):
 
 def late_event_report(spark, tables_dir):
     """Events that reached the topic more than one hour after they happened."""
-    return ev.late_events(_first_events(spark, tables_dir))
+    return ev.late_events(msg.first_events(_event_copies(spark, tables_dir)))
 
 
 def approx_distinct_users_by_day(spark, tables_dir):
     """Estimated distinct users per event day from the first record of each event id."""
-    return ev.approx_users_by_day(_first_events(spark, tables_dir))
+    return ev.approx_users_by_day(msg.first_events(_event_copies(spark, tables_dir)))
 
 
 def campaign_id_assignment(spark, tables_dir):
@@ -82,7 +82,7 @@ def campaign_id_assignment(spark, tables_dir):
 
 def ingested_event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event table as the topic ingestion leaves it (batch form of the streaming ingest)."""
-    return msg.ingested_events(read_table(spark, tables_dir, "stored_events"), _first_events(spark, tables_dir))
+    return msg.ingested_events(read_table(spark, tables_dir, "stored_events"), _event_copies(spark, tables_dir))
 
 
 def event_url_counts(spark, tables_dir):
