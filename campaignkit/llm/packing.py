@@ -9,8 +9,6 @@ pieces into groups of a bounded size that are packed side by side.
 
 from __future__ import annotations
 
-import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -18,100 +16,34 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from campaignkit.llm.storage import read_corpus, stored
+from campaignkit.llm.token_ids import BLOCK_BYTES, default_tokenizer, worker_tokens
+from campaignkit.llm.words import text_blocks
 
 LENGTH = 4096
-END_ID = 1
-TOKENIZER_FILE = "word_bpe_49k.json"
 
 #: Tokens packed in one task: enough for nearly full sequences, few enough for any executor.
 GROUP_TOKENS = 4096 * LENGTH
-#: Words whose ids a Python worker remembers, about 200 bytes each; beyond that it starts anew.
-REMEMBERED = 1_500_000
-
-# Plain lower-case Latin words need no normalizing and are one unit for the tokenizer.
-_PLAIN = re.compile("[a-zß-öø-ÿ]+").fullmatch
-_ENDS_PLAIN = re.compile(rb".*[a-z0-9][.,]", re.DOTALL).fullmatch
-# How byte-level vocabularies write each byte: visible Latin-1 characters as they are, others from U+0100.
-_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_HIDDEN = [b for b in range(256) if b not in _VISIBLE]
-_BYTE_CHARACTERS = {b: chr(b) for b in _VISIBLE} | {b: chr(256 + i) for i, b in enumerate(_HIDDEN)}
-
-
-class WordIds:
-    """Token ids of whole texts, as little-endian unsigned 32-bit numbers, remembered by word.
-
-    For tokenizers that drop white space and ignore letter case, so that a
-    text's ids are those of its words one after another.
-    """
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.ids: dict[bytes, bytes] = {}
-
-    def _encode(self, words: list[bytes]) -> None:
-        rest = []
-        for word in words:
-            text = word.decode()
-            if _PLAIN(text):
-                tokens = self.tokenizer.model.tokenize(text if text.isascii() else text.encode("utf-8").decode("latin-1").translate(_BYTE_CHARACTERS))
-                self.ids[word] = np.array([t.id for t in tokens], "<u4").tobytes()
-            else:
-                rest.append(word)
-        encoded = self.tokenizer.encode_batch([w.decode() for w in rest], add_special_tokens=False)
-        self.ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(rest, encoded, strict=True))
-
-    def of(self, text: str | None) -> bytes:
-        raw = (text or "").encode("utf-8", "replace")
-        # Names of special tokens are matched with their letter case.
-        words = (raw if b"<|" in raw else raw.lower()).split()
-        known = self.ids
-        if new := set(words).difference(known):
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = set(words)
-            closed = {w for w in new if len(w) > 1 and _ENDS_PLAIN(w)}  # "word," is "word" and ","
-            self._encode(list(({w[:-1] for w in closed} | {w[-1:] for w in closed} | (new - closed)).difference(known)))
-            for w in closed:
-                known[w] = known[w[:-1]] + known[w[-1:]]
-        return b"".join(map(known.__getitem__, words))
-
-
-_WORKER: dict[int, WordIds] = {}
-
-
-def _word_ids(definition: str) -> WordIds:
-    """The worker's own instance, kept from task to task."""
-    key = hash(definition)
-    if key not in _WORKER:
-        _WORKER.clear()
-        _WORKER[key] = WordIds(definition)
-    return _WORKER[key]
 
 
 def _tokenizer_column(definition, length: int):
     @F.arrow_udf("array<struct<start:bigint,length:bigint,ids_crc32:bigint>>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of = _word_ids(definition.value).of
+        tokens = worker_tokens(definition.value)
         kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]))
         for batch in batches:
             rows = []
-            for text in batch:
-                ids = ids_of(text.as_py()) + END_ID.to_bytes(4, "little")
-                rows.append([{"start": at // 4, "length": len(part := ids[at:at + 4 * length]) // 4, "ids_crc32": zlib.crc32(part)}
-                             for at in range(0, len(ids), 4 * length)])
+            for block in text_blocks((x.as_py() for x in batch), BLOCK_BYTES):
+                ids, ends = tokens.of(block)
+                for doc in np.split(ids.astype("<u4"), ends[:-1]):
+                    rows.append([{"start": at, "length": len(part := doc[at:at + length]), "ids_crc32": zlib.crc32(part)}
+                                 for at in range(0, len(doc), length)])
             yield pa.array(rows, kind)
 
     return pieces
 
 
-def default_tokenizer() -> str:
-    """Path of the vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-
-
 def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset of each length; longest first, ties in the given order."""
     sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)

@@ -6,10 +6,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from campaignkit.llm import decontamination, license_scan, near_duplicates, packing, personal_data, quality_rules, secret_scan, sharding
+from campaignkit.llm.token_ids import TokenIds
 from tests.llm import plain
 
 # Pieces made up for the tests; glued together at random they give odd neighbours and overlaps.
@@ -152,10 +154,11 @@ def test_packing(spark, sf001):
 def test_token_ids_equal_the_tokenizers_own(spark, sf001):
     with open(packing.default_tokenizer(), encoding="utf-8") as file:
         definition = file.read()
-    ids, tokenizer = packing.WordIds(definition), Tokenizer.from_str(definition)
-    for text in [*stored_texts(spark, sf001).values(), *texts_of("quality"), *texts_of("personal"), "<|endoftext|> a", "don't I'M it's 5's", "ÀÉ ß ŒUVRE"]:
-        own = b"".join(i.to_bytes(4, "little") for i in tokenizer.encode(text or "", add_special_tokens=False).ids)
-        assert ids.of(text) == own, (text or "")[:200]
+    own, tokenizer = TokenIds(definition), Tokenizer.from_str(definition)
+    texts = [*stored_texts(spark, sf001).values(), *texts_of("quality"), *texts_of("personal"), "<|endoftext|> a", "don't I'M it's 5's", "ÀÉ ß ŒUVRE"]
+    ids, ends = own.of([(t or "").encode() for t in texts])
+    for text, found in zip(texts, np.split(ids, ends[:-1]), strict=True):
+        assert found.tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], (text or "")[:200]
 
 
 def test_shards(spark, sf001):
