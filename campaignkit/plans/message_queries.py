@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from campaignkit.functions.json_codec import message_text
 from campaignkit.operators import events as ev
+from campaignkit.operators import journeys
 from campaignkit.operators import messages as msg
 from campaignkit.operators.keys import assign_sequential_ids
 from campaignkit.session import run_dir
-from campaignkit.sources.tables import overwrite, read_table
+from campaignkit.sources.tables import overwrite, overwritten, read_table
 from campaignkit.sources.topics import FileTopic, publish
 
 MAX_EVENTS = 10
@@ -121,3 +122,14 @@ def user_visit_activity(spark, tables_dir):
     """Each user's visit statistics with their event and purchase counts after ingestion."""
     visits = read_table(spark, tables_dir, "user_interactions")
     return ev.visit_activity(visits, ingested_event_table(spark, tables_dir))
+
+
+def click_stream_sessions(spark, tables_dir):
+    """Each user's sessions after ingestion: times, events, purchases and landing page."""
+    return journeys.sessions(ingested_event_table(spark, tables_dir))
+
+
+def purchase_funnel(spark, tables_dir):
+    """Users by week of their first page view, and how many went on to a click and to a purchase."""
+    events = overwritten(ingested_event_table(spark, tables_dir), f"{run_dir(spark, 'funnel')}/events")
+    return journeys.purchase_funnel(events)

@@ -149,3 +149,26 @@ FROM user_interactions v LEFT JOIN (
   FROM ingested WHERE user_id IS NOT NULL GROUP BY user_id
 ) e USING (user_id)
 """
+
+CLICK_STREAM_SESSIONS_SQL = EVENTS + """
+, timed AS (SELECT * FROM ingested WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL),
+gaps AS (
+  SELECT *, coalesce("timestamp" - lag("timestamp") OVER (PARTITION BY user_id ORDER BY "timestamp", event_id) > INTERVAL 30 MINUTE, true) AS starts
+  FROM timed
+), numbered AS (
+  SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY user_id ORDER BY "timestamp", event_id) AS session FROM gaps
+)
+SELECT user_id, min("timestamp") AS session_start, max("timestamp") AS session_end, count(*) AS events,
+       count(*) FILTER (WHERE lower(event_type) = 'purchase') AS purchases,
+       arg_min(struct_pack(url), struct_pack("timestamp", event_id)).url AS landing_url
+FROM numbered GROUP BY user_id, session
+"""
+
+PURCHASE_FUNNEL_SQL = EVENTS + """
+, timed AS (SELECT user_id, "timestamp" AS t, lower(event_type) AS kind FROM ingested WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL),
+views AS (SELECT user_id, min(t) AS viewed FROM timed WHERE kind = 'page_view' GROUP BY user_id),
+clicks AS (SELECT user_id, min(t) AS clicked FROM timed JOIN views USING (user_id) WHERE kind = 'click' AND t > viewed GROUP BY user_id),
+buys AS (SELECT user_id, min(t) AS bought FROM timed JOIN clicks USING (user_id) WHERE kind = 'purchase' AND t > clicked GROUP BY user_id)
+SELECT CAST(date_trunc('week', viewed) AS DATE) AS week, count(*) AS viewers, count(clicked) AS clickers, count(bought) AS buyers
+FROM views LEFT JOIN clicks USING (user_id) LEFT JOIN buys USING (user_id) GROUP BY ALL
+"""

@@ -55,6 +55,12 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     writer.parquet(path)
 
 
+def overwritten(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back, for tables that a job reads several times."""
+    overwrite(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def newest_version(spark: SparkSession, path: str) -> int | None:
     """Number of the newest complete version of the versioned table at ``path``; None without any."""
     if not path_exists(spark, path):

@@ -23,6 +23,8 @@ CASES = [
     (q.event_url_counts, sql.EVENT_URL_COUNTS_SQL),
     (q.top_active_users, sql.TOP_ACTIVE_USERS_SQL),
     (q.event_activity_by_day, sql.EVENT_ACTIVITY_BY_DAY_SQL),
+    (q.click_stream_sessions, sql.CLICK_STREAM_SESSIONS_SQL),
+    (q.purchase_funnel, sql.PURCHASE_FUNNEL_SQL),
 ]
 
 
