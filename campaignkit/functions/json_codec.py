@@ -20,7 +20,8 @@ ISO_LOCAL_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0
 # Timestamps are sent as ISO-8601 local time with six fraction digits.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-_END = "end of message"
+# White space that JSON allows before a value.
+_SPACE = " \t\n\r"
 
 
 def message_text(value: str = "value") -> Column:
@@ -33,15 +34,18 @@ def with_parsed_object(df: DataFrame, text: str) -> DataFrame:
 
     The parse is produced by a one-element ``explode``. Filters on values
     derived from ``obj`` cannot be pushed below that generator, so each
-    message is parsed exactly once instead of once per filter reference.
+    message is parsed exactly once instead of once per filter reference. Of a
+    repeated key the last value counts; the session is set to allow them.
     """
-    # The parser stops after the first value. Inside an array that goes on, text after the object is an error.
-    wrapped = F.concat(F.lit("["), F.col(text), F.lit(f',"{_END}"]'))
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first value. Inside an array that goes on, text after the object is an error,
+    # unless it is the end mark itself; no text holds its own hash.
+    end = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), F.col(text), F.lit(',"'), end, F.lit('"]'))
     parsed = df.select("*", F.explode(F.array(F.try_parse_json(wrapped))).alias("_parsed"))
-    alone = F.try_variant_get("_parsed", "$[1]", "string") == _END
-    value = F.variant_get("_parsed", "$[0]", "variant")
-    obj = F.when(alone & F.schema_of_variant(value).startswith("OBJECT"), value)
-    return parsed.select(*df.columns, obj.alias("obj"))
+    alone = F.try_variant_get("_parsed", "$[1]", "string") == end
+    is_object = F.ltrim(F.col(text), F.lit(_SPACE)).startswith("{")
+    return parsed.select(*df.columns, F.when(is_object & alone, F.variant_get("_parsed", "$[0]", "variant")).alias("obj"))
 
 
 def with_fields(df: DataFrame, obj: str, fields: list[str]) -> DataFrame:

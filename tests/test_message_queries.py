@@ -68,6 +68,14 @@ def test_event_decoding_rules(spark):
                        7: "empty", 8: "empty", 9: "not_json"}
 
 
+def test_one_json_object_and_nothing_else(spark):
+    # Made-up messages: repeated keys are allowed, text after the object is not.
+    topic = _topic(spark, ['{"event_id": "a", "event_id": "b"}', ' \n{"event_id": "c"}\t', '{"event_id": "d"},"end of message"', '{"event_id": "e"}]',
+                           '{"event_id": "f"},{"event_id": "g"}', '{"event_id": "h"} x', '"{"', '{"event_id": "i"},"', '{}'])
+    assert {r.event_id for r in msg.decode_events(topic).collect()} == {"b", "c"}
+    assert {r.offset: r.reason for r in msg.event_rejects(topic).collect()} == {**dict.fromkeys([2, 3, 4, 5, 6, 7], "not_json"), 8: "no_event_id"}
+
+
 def test_first_record_per_event_wins_and_stored_rows_stay(spark):
     topic = _topic(spark, [
         '{"event_id": "a", "user_id": 1}',
