@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the end-to-end jobs."""
 
 from campaignkit.plans.campaign_sql import KEYS, WINDOW_START, _REPORT
-from campaignkit.plans.message_sql import CAMPAIGN_RECORDS
+from campaignkit.plans.message_sql import CAMPAIGN_RECORDS, EVENTS
 from campaignkit.plans.visit_sql import PARSED
 
 # Both preambles are WITH clauses; the visit one continues the campaign one.
@@ -42,3 +42,31 @@ SELECT {KEYS}, CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks)
        CAST(round(sum(CAST(cost AS DECIMAL(18,6))), 2) AS DOUBLE) AS cost
 FROM allc WHERE date >= {WINDOW_START} GROUP BY ALL
 """
+
+
+def _load(stamp: str) -> str:
+    return f"CASE WHEN {stamp} < TIMESTAMP '2025-11-01' THEN 1 WHEN {stamp} < TIMESTAMP '2025-12-01' THEN 2 ELSE 3 END"
+
+
+_LOADS = "(SELECT unnest([1, 2, 3]) AS n)"
+
+SUCCESSIVE_WAREHOUSE_LOADS_SQL = f"""
+WITH taken AS ({CAMPAIGN_RECORDS} SELECT obj, {_load('broker_time')} AS load FROM r),
+new_ids AS ({EVENTS} SELECT event_id, {_load('broker_time')} AS load FROM first_events),
+refused AS ({EVENTS} SELECT {_load('broker_time')} AS load FROM r
+            WHERE ("partition", "offset") NOT IN (SELECT ("partition", "offset") FROM accepted)),
+named AS ({PARSED} SELECT user_id, min({_load('modified')}) AS first_load, list({_load('modified')}) AS loads FROM parsed WHERE accepted GROUP BY user_id),
+bad_lines AS ({PARSED} SELECT {_load('modified')} AS load FROM parsed WHERE NOT accepted)
+SELECT CAST(n AS INTEGER) AS load_number, table_name, CAST(sum(inserted) OVER (PARTITION BY table_name ORDER BY n) AS BIGINT) AS row_count,
+       inserted, replaced, rejected
+FROM (
+  SELECT n, 'campaigns' AS table_name, (SELECT count(*) FROM taken WHERE load = n AND obj IS NOT NULL) AS inserted, 0 AS replaced,
+         (SELECT count(*) FROM taken WHERE load = n AND obj IS NULL) AS rejected
+  FROM {_LOADS}
+  UNION ALL
+  SELECT n, 'kafka_events', (SELECT count(*) FROM new_ids WHERE load = n), 0, (SELECT count(*) FROM refused WHERE load = n) FROM {_LOADS}
+  UNION ALL
+  SELECT n, 'user_interactions', (SELECT count(*) FROM named WHERE first_load = n),
+         (SELECT count(*) FROM named WHERE first_load < n AND list_contains(loads, n)), (SELECT count(*) FROM bad_lines WHERE load = n) FROM {_LOADS}
+)
+"""

@@ -29,7 +29,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def read_or_create(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of ``folder``, or an empty one with its declared schema where there is none yet."""
     if path_exists(spark, table_path(folder, name)):
         return read_table(spark, folder, name)
@@ -73,13 +73,15 @@ def newest_version(spark: SparkSession, path: str) -> int | None:
     return max(complete, default=None)
 
 
-def write_version(df: DataFrame, path: str) -> str:
-    """Write ``df`` as the next version of the table at ``path`` and return that version's folder.
+def write_version(df: DataFrame, path: str, version: int | None = None) -> str:
+    """Write ``df`` as the next (or the given) version of the table at ``path`` and return that version's folder.
 
     Earlier versions stay, so ``df`` may read the current one, and readers see
     the new version only once it is complete.
     """
-    target = f"{path}/version-{(newest_version(df.sparkSession, path) or 0) + 1}"
+    if version is None:
+        version = (newest_version(df.sparkSession, path) or 0) + 1
+    target = f"{path}/version-{version}"
     overwrite(df, target)
     return target
 

@@ -7,13 +7,15 @@ import pytest
 from campaignkit.plans import campaign_queries as q
 from campaignkit.plans import jobs_sql as sql
 from campaignkit.plans.analysis import read_published, run_campaign_analysis
-from campaignkit.schemas import CAMPAIGNS
+from campaignkit.plans.warehouse import Warehouse, successive_warehouse_loads
+from campaignkit.schemas import CAMPAIGNS, TABLE_SCHEMAS
 from tests.oracle import assert_matches_sql
 
 CASES = [
     (q.warehouse_load, sql.WAREHOUSE_LOAD_SQL),
     (q.ingest_and_report, sql.INGEST_AND_REPORT_SQL),
     (q.stream_then_summarize, sql.STREAM_THEN_SUMMARIZE_SQL),
+    (successive_warehouse_loads, sql.SUCCESSIVE_WAREHOUSE_LOADS_SQL),
 ]
 
 
@@ -143,3 +145,35 @@ def test_row_analysis_publishes_its_anomalies(spark, scratch):
     from campaignkit.plans.row_analysis import run_row_analysis
     out = run_row_analysis(spark, spark.createDataFrame(EDGE_ROWS, CAMPAIGNS), scratch)
     assert {r.id for r in spark.read.parquet(out.anomalies_path).collect()} == {9, 11}
+
+
+def test_jobs_start_from_an_empty_warehouse(spark, sf0001, scratch):
+    """Without stored tables the jobs create them; only what is delivered must be there."""
+    from campaignkit.plans import jobs
+    for name in ("campaign_messages", "visit_csv_lines", "event_messages"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").limit(200).write.parquet(f"{scratch}/in/{name}.parquet")
+    assert jobs.ingest_and_report(spark, f"{scratch}/in", f"{scratch}/report", D(2025, 12, 31)).count() == 0
+    counts = {r.table_name: r.row_count for r in jobs.warehouse_load(spark, f"{scratch}/in", f"{scratch}/load").collect()}
+    assert counts["kafka_events"] == 0 and counts["campaigns"] > 0
+    assert spark.read.parquet(f"{scratch}/load/kafka_events").columns[0] == "event_id"
+
+
+def test_a_repeated_load_replaces_what_it_had_written(spark, scratch):
+    """A load that stopped before its log was written runs again under the same number."""
+    at = dt.datetime(2025, 12, 1)
+    # Made-up deliveries for the test.
+    events = spark.createDataFrame([("t", 0, i, at, f'{{"event_id": "e{i % 3}", "user_id": {i}}}'.encode()) for i in range(5)], TABLE_SCHEMAS["event_messages"])
+    campaigns = spark.createDataFrame([("t", 0, i, at, v) for i, v in enumerate([b'{"name": "a"}', b"?", None])], TABLE_SCHEMAS["campaign_messages"])
+    lines = ["user_id,visit_date,page_views,bounce_rate,session_duration", "1,2025-12-01,3,0.5,10", "x", ""]
+    visits = spark.createDataFrame([("v.csv", at, i, line) for i, line in enumerate(lines, 1)], TABLE_SCHEMAS["visit_csv_lines"])
+    warehouse = Warehouse(spark, scratch)
+    warehouse.create()
+    warehouse.campaigns.handle(campaigns, 1)
+    warehouse.events.handle(events, 1)
+    warehouse.events.publish(spark)
+    warehouse._merge_visits(visits, 1)
+    assert warehouse.load(campaigns.where("offset < 0"), visits, events) == 1
+    assert warehouse.load(campaigns, visits, events) == 2
+    log = {(r.load_number, r.table_name): tuple(r)[2:6] for r in warehouse.log.read(spark).collect()}
+    assert log == {(1, "campaigns"): (0, 0, 0, 0), (1, "user_interactions"): (1, 1, 0, 1), (1, "kafka_events"): (3, 3, 0, 0),
+                   (2, "campaigns"): (1, 1, 0, 2), (2, "user_interactions"): (1, 0, 1, 1), (2, "kafka_events"): (3, 0, 0, 0)}
