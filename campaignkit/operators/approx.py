@@ -46,13 +46,18 @@ def heavy_keys(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
         key, F.col("rows_estimate").cast("double").alias("rows_estimate"))
 
 
-def sampled_means(df: DataFrame, fraction: float = 0.1, seed: int = 42, metrics=("cpc", "ctr")) -> DataFrame:
-    """Means of ``metrics`` estimated from a Bernoulli sample, with standard errors.
+def key_sample(df: DataFrame, keys: list[str], fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """All rows of about ``fraction`` of the keys, chosen by a hash of the key while the rows are scanned.
 
-    Sampling happens inside each partition before any shuffle, so the cost is
-    one pass over the rows and a one-row aggregate.
+    What is totalled per key afterwards is a random sample of the totals, at
+    that fraction of their cost.
     """
-    sample = df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    share = F.pmod(F.xxhash64(*keys, F.lit(seed)), F.lit(1 << 20))
+    return df.where(share < F.lit(int(fraction * (1 << 20))))
+
+
+def sampled_means(sample: DataFrame, fraction: float, metrics=("cpc", "ctr")) -> DataFrame:
+    """Means of ``metrics`` estimated from a random sample of ``fraction`` of the rows, with standard errors."""
     stats = mean_stats(sample, metrics)
     spread = sample.agg(*[F.stddev_samp(m).alias(f"sd_{m}") for m in metrics]).select(
         F.struct("*").alias("s")).scalar()

@@ -64,8 +64,13 @@ def approx_users_by_day(first: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def take_first(records: DataFrame, n: int, order: list[str]) -> DataFrame:
-    """The first ``n`` records in ``order`` with their sequence number (a top-k, not a sort of the topic)."""
-    top = records.orderBy(*order).limit(n)
+    """The first ``n`` different records in ``order`` with their sequence number.
+
+    The positions are found first, from the order columns alone; only the
+    records at those ``n`` places are then read whole. Copies of a record count once.
+    """
+    places = records.select(*order).distinct().orderBy(*order).limit(n)
+    top = records.join(F.broadcast(places), order, "left_semi").dropDuplicates(order)
     return top.withColumn("seq", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 

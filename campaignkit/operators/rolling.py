@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campaignkit.operators.aggregates import exact_totals
-from campaignkit.operators.anomalies import any_rule, rule_columns
+from campaignkit.operators.anomalies import any_rule, mean_stats, rule_columns
 from campaignkit.operators.cleaning import drop_duplicate_rows, fill_nulls
 from campaignkit.operators.metrics import publish_metrics
 from campaignkit.schemas import MEASURES, SEGMENT_KEYS
@@ -78,19 +78,23 @@ def iterative_trimming(published: DataFrame, keys: list[str], multiplier: float
     """Flag anomalies round by round, recomputing the means without the rows already flagged.
 
     Round 1 uses means over all rows; round k uses the rows not flagged before
-    it. The loop stops at the first round that flags nothing. The flag state is
-    checkpointed every round, so lineage stays one round long.
+    it. The loop stops at the first round that flags nothing.
+
+    A row's round follows from its own metrics and the sums of each round, so
+    only those sums are kept: the rows are written once, and each round is one
+    pass over them that returns a single row.
     """
-    state = checkpointed(published.select(*keys, "ctr", "conversion_rate", "cpc",
-                             F.lit(None).cast("int").alias("round")))
+    rows = checkpointed(published.select(*keys, "ctr", "conversion_rate", "cpc"))
+    flagged_in = F.lit(None).cast("int")
     for k in count(1):  # every round flags a row, so this ends
-        pool = state.where(F.col("round").isNull())
-        rule = any_rule(rule_columns(pool, multiplier, conversion_limit))
+        pool = rows.where(flagged_in.isNull())
+        sums = mean_stats(pool).first()
+        stats = F.struct(*(F.lit(sums[c]).cast(kind).alias(c) for c, kind in mean_stats(pool).dtypes))
+        rule = any_rule(rule_columns(pool, multiplier, conversion_limit, stats=stats))
         if pool.where(rule).isEmpty():
             break
-        marked = F.when(F.col("round").isNull() & rule, F.lit(k)).otherwise(F.col("round")).cast("int")
-        state = checkpointed(state.select(*keys, "ctr", "conversion_rate", "cpc", marked.alias("round")))
-    return state.where(F.col("round").isNotNull())
+        flagged_in = F.coalesce(flagged_in, F.when(rule, F.lit(k)))
+    return rows.withColumn("round", flagged_in).where(F.col("round").isNotNull())
 
 
 def compare_dates(campaigns: DataFrame, earlier: dt.date, later: dt.date, days: int = 30,

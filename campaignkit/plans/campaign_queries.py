@@ -262,8 +262,9 @@ def approx_heavy_campaigns(spark, tables_dir):
 
 def sampled_metric_means(spark, tables_dir):
     """Means of published cpc and ctr estimated from a 10% sample, with standard errors."""
-    from campaignkit.operators.approx import sampled_means
-    return sampled_means(published_once(spark, tables_dir), 0.1, 42)
+    from campaignkit.operators.approx import key_sample, sampled_means
+    sample = key_sample(campaigns(spark, tables_dir), SEGMENT_KEYS, 0.1, 42)
+    return sampled_means(checkpointed(published_segments(sample, AS_OF, DAYS)), 0.1)
 
 
 # --- data-quality reports ---------------------------------------------------------------

@@ -1,6 +1,14 @@
 """Reference SQL (DuckDB dialect) for the end-to-end jobs."""
 
-from campaignkit.plans.campaign_sql import KEYS, WINDOW_START, _REPORT
+from campaignkit.plans.campaign_sql import (
+    _REPORT,
+    ANOMALOUS_CAMPAIGNS_SQL,
+    CAMPAIGN_ANALYSIS_SQL,
+    KEYS,
+    ROW_ANOMALIES_SQL,
+    ROW_LEVEL_ANALYTICS_SQL,
+    WINDOW_START,
+)
 from campaignkit.plans.message_sql import CAMPAIGN_RECORDS, EVENTS
 from campaignkit.plans.visit_sql import PARSED
 
@@ -70,3 +78,40 @@ FROM (
          (SELECT count(*) FROM named WHERE first_load < n AND list_contains(loads, n)), (SELECT count(*) FROM bad_lines WHERE load = n) FROM {_LOADS}
 )
 """
+
+_CONTROL = """
+SELECT '{table}' AS table_name, country, count(*) AS row_count, CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks,
+       CAST(sum(CAST(conversions AS DECIMAL(18,6))) AS DOUBLE) AS conversions, CAST(sum(CAST(cost AS DECIMAL(18,6))) AS DOUBLE) AS cost
+FROM ({rows}) GROUP BY country
+"""
+
+NIGHTLY_CAMPAIGN_REFRESH_SQL = f"""
+WITH grown AS ({CAMPAIGN_RECORDS}
+  SELECT * FROM campaign_rows
+  UNION ALL
+  SELECT (SELECT max(id) FROM campaign_rows) + row_number() OVER (ORDER BY broker_time, "partition", "offset"),
+         name, impressions, clicks, conversions, cost, date,
+         country, region, city, age_group, gender, device_type, campaign_type, ad_group, keyword
+  FROM rec
+)
+""" + " UNION ALL ".join(_CONTROL.format(table=table, rows=rows.replace("campaign_rows", "grown")) for table, rows in (
+    ("campaign_analytics", CAMPAIGN_ANALYSIS_SQL), ("anomalous_campaigns", ANOMALOUS_CAMPAIGNS_SQL),
+    ("analytics", ROW_LEVEL_ANALYTICS_SQL), ("row_anomalies", ROW_ANOMALIES_SQL)))
+
+_ACCOUNT = """
+SELECT t.topic, t."partition", t.deliveries, t.records, t.missing_offsets, t.records - coalesce(a.accepted, 0) AS rejected,
+       coalesce(a.known, 0) AS already_stored, coalesce(a.accepted - a.known - a.loaded, 0) AS repeated, coalesce(a.loaded, 0) AS loaded
+FROM (SELECT topic, "partition", count(*) AS deliveries, count(DISTINCT "offset") AS records,
+             max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing_offsets
+      FROM {table} GROUP BY ALL) t
+LEFT JOIN ({accepted}) a ON a."partition" = t."partition"
+"""
+
+TOPIC_LOAD_RECONCILIATION_SQL = _ACCOUNT.format(table="campaign_messages", accepted=CAMPAIGN_RECORDS + """
+SELECT "partition", count(*) AS accepted, 0 AS known, count(*) AS loaded FROM rec GROUP BY "partition"
+""") + " UNION ALL " + _ACCOUNT.format(table="event_messages", accepted=EVENTS + """
+SELECT "partition", count(*) AS accepted, count(*) FILTER (WHERE stored) AS known, count(*) FILTER (WHERE NOT stored AND nth = 1) AS loaded
+FROM (SELECT "partition", event_id IN (SELECT event_id FROM stored_events) AS stored,
+             row_number() OVER (PARTITION BY event_id ORDER BY broker_time, "partition", "offset") AS nth FROM accepted)
+GROUP BY "partition"
+""")

@@ -53,8 +53,7 @@ def campaign_message_rejects(spark, tables_dir):
 
 def bounded_consume(spark, tables_dir):
     """The first ten distinct click-stream records in arrival order."""
-    records = msg.distinct_records(read_table(spark, tables_dir, "event_messages"))
-    first = ev.take_first(records, MAX_EVENTS, msg.ARRIVAL)
+    first = ev.take_first(read_table(spark, tables_dir, "event_messages"), MAX_EVENTS, msg.ARRIVAL)
     return first.select("seq", "partition", "offset", "timestamp", message_text().alias("value"))
 
 

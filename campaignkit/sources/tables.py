@@ -113,3 +113,9 @@ def overwrite_catalog_table(df: DataFrame, name: str, path: str, range_columns:
     if range_columns:
         df = df.repartitionByRange(*([ranges] if ranges else []), *range_columns)
     df.write.mode("overwrite").option("path", path).format("parquet").saveAsTable(name)
+
+
+def publish_to_catalog(spark: SparkSession, name: str, path: str) -> None:
+    """Make catalog table ``name`` show the finished Parquet files at ``path``, with their schema; no data moves."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")

@@ -77,12 +77,8 @@ ALERTS = T.StructType([
     T.StructField("ctr_rule", T.BooleanType()),
     T.StructField("conversion_rule", T.BooleanType()),
 ])
-RECORD_METRICS = T.StructType([
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("cpc", T.DoubleType()),
-    T.StructField("ctr", T.DoubleType()),
-])
+RECORD_METRICS = T.StructType(ALERTS.fields[:7])
+METRIC_SUMS = T.StructType([T.StructField("records", T.LongType()), T.StructField("cpc", T.DoubleType()), T.StructField("ctr", T.DoubleType())])
 
 
 @dataclass
@@ -93,6 +89,8 @@ class AnomalyAlerts:
     mean cpc, its ctr exceeds ``multiplier`` times the running mean ctr, or its
     conversion rate (percent) exceeds ``conversion_limit``. The running means
     cover every record accepted up to and including the current micro-batch.
+    They come from one row of sums per batch; earlier records are read only
+    where a batch brings offsets again (see ``fresh_records``).
     """
 
     folder: str
@@ -103,24 +101,31 @@ class AnomalyAlerts:
     def seen(self) -> BatchTable:
         return BatchTable(f"{self.folder}/alert_record_metrics", RECORD_METRICS)
 
+    @property
+    def sums(self) -> BatchTable:
+        return BatchTable(f"{self.folder}/alert_sums", METRIC_SUMS)
+
+    @property
+    def ledger(self) -> BatchTable:
+        return BatchTable(f"{self.folder}/alert_ledger", LEDGER)
+
     @property
     def alerts(self) -> BatchTable:
         return BatchTable(f"{self.folder}/anomaly_alerts", ALERTS)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = self.seen.read(spark, before=batch_id)
-        records = msg.decode_campaigns(batch).join(earlier.select("partition", "offset"),
-                                                    ["partition", "offset"], "left_anti")
-        metrics = records.select(
+        records = msg.decode_campaigns(fresh_records(batch, self.ledger, [self.seen], batch_id))
+        self.seen.write(records.select(
             "partition", "offset", "broker_time", "name",
             safe_ratio("cost", "clicks").alias("cpc"),
             safe_ratio("clicks", "impressions", 100.0).alias("ctr"),
-            safe_ratio("conversions", "clicks", 100.0).alias("conversion_rate"))
-        self.seen.write(metrics, batch_id)
-        upto = self.seen.read(spark).where(F.col("batch_id") <= batch_id)
-        stats = upto.agg(F.avg("cpc").alias("mean_cpc"), F.avg("ctr").alias("mean_ctr")).select(
-            F.struct("*").alias("s")).scalar()
+            safe_ratio("conversions", "clicks", 100.0).alias("conversion_rate")), batch_id)
+        metrics = self.seen.read(spark).where(F.col("batch_id") == batch_id).drop("batch_id")
+        self.sums.write(metrics.agg(F.count(F.lit(1)).alias("records"), F.sum("cpc").alias("cpc"), F.sum("ctr").alias("ctr")), batch_id)
+        write_ledger(self.ledger, metrics, None, batch_id)
+        mean = [F.try_divide(F.sum(c), F.sum("records")).alias(f"mean_{c}") for c in ("cpc", "ctr")]
+        stats = self.sums.read(spark, before=batch_id + 1).agg(*mean).select(F.struct("*").alias("s")).scalar()
         k = F.lit(self.multiplier)
         flagged = metrics.select(
             "*", stats.getField("mean_cpc").alias("mean_cpc"), stats.getField("mean_ctr").alias("mean_ctr"),
@@ -131,8 +136,8 @@ class AnomalyAlerts:
 
     def run(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         spark = stream.sparkSession
-        self.seen.create(spark)
-        self.alerts.create(spark)
+        for table in (self.seen, self.sums, self.ledger, self.alerts):
+            table.create(spark)
         writer = stream.writeStream.foreachBatch(self.handle).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         query = writer.start()

@@ -7,6 +7,7 @@ import pytest
 from campaignkit.plans import campaign_queries as q
 from campaignkit.plans import jobs_sql as sql
 from campaignkit.plans.analysis import read_published, run_campaign_analysis
+from campaignkit.plans.nightly import control_totals, nightly_campaign_refresh, refresh_results, topic_load_reconciliation
 from campaignkit.plans.warehouse import Warehouse, successive_warehouse_loads
 from campaignkit.schemas import CAMPAIGNS, TABLE_SCHEMAS
 from tests.oracle import assert_matches_sql
@@ -16,6 +17,8 @@ CASES = [
     (q.ingest_and_report, sql.INGEST_AND_REPORT_SQL),
     (q.stream_then_summarize, sql.STREAM_THEN_SUMMARIZE_SQL),
     (successive_warehouse_loads, sql.SUCCESSIVE_WAREHOUSE_LOADS_SQL),
+    (nightly_campaign_refresh, sql.NIGHTLY_CAMPAIGN_REFRESH_SQL),
+    (topic_load_reconciliation, sql.TOPIC_LOAD_RECONCILIATION_SQL),
 ]
 
 
@@ -177,3 +180,13 @@ def test_a_repeated_load_replaces_what_it_had_written(spark, scratch):
     log = {(r.load_number, r.table_name): tuple(r)[2:6] for r in warehouse.log.read(spark).collect()}
     assert log == {(1, "campaigns"): (0, 0, 0, 0), (1, "user_interactions"): (1, 1, 0, 1), (1, "kafka_events"): (3, 3, 0, 0),
                    (2, "campaigns"): (1, 1, 0, 2), (2, "user_interactions"): (1, 0, 1, 1), (2, "kafka_events"): (3, 0, 0, 0)}
+
+
+def test_refreshed_results_replace_earlier_ones(spark, scratch):
+    facts = spark.createDataFrame(EDGE_ROWS, CAMPAIGNS)
+    for _ in range(2):
+        refresh_results(spark, facts, "refresh_test", scratch, D(2024, 1, 30))
+        assert {r.table_name: r.row_count for r in control_totals(spark, "refresh_test").collect()} == {
+            "campaign_analytics": 11, "anomalous_campaigns": 3, "analytics": 13, "row_anomalies": 2}
+    refresh_results(spark, facts.where("id = 3"), "refresh_test", scratch, D(2024, 1, 30))
+    assert {r.table_name for r in control_totals(spark, "refresh_test").collect()} == {"campaign_analytics", "analytics"}
