@@ -6,8 +6,8 @@ latest day backwards give, for every day ``d``, the totals of all rows dated
 on or after ``d``. The trailing window of analysis date ``a`` starts at
 ``a - days``, so its totals are the running sums at the first day on or after
 that start. Each (segment, day) row therefore serves a contiguous range of
-analysis dates and is expanded only to those. A segment's window partition
-holds one row per distinct day, so a hot segment never gathers its fact rows.
+analysis dates. A segment's window partition holds one row per distinct day,
+so a hot segment never gathers its fact rows.
 """
 
 from __future__ import annotations
@@ -26,14 +26,12 @@ from campaignkit.schemas import MEASURES, SEGMENT_KEYS
 from campaignkit.session import checkpointed
 
 
-def segment_metrics_by_date(campaigns: DataFrame, start: dt.date, end: dt.date, days: int = 30,
-                            keys: list[str] = SEGMENT_KEYS, keep_keys: bool = True) -> DataFrame:
-    """Published segment rows (with ``as_of``) of every analysis date from ``start`` to ``end``.
+def segment_metrics_by_period(campaigns: DataFrame, start: dt.date, end: dt.date, days: int = 30,
+                              keys: list[str] = SEGMENT_KEYS, keep_keys: bool = True) -> DataFrame:
+    """Published segment rows with the analysis dates they hold for, ``first_as_of`` to ``last_as_of``.
 
-    The metrics of a (segment, day) row are the same at every date it serves, so
-    they are computed once, before the row is expanded. Without ``keep_keys``
-    the expanded rows carry only the date and the published measures, which is
-    all that per-date statistics need.
+    Together they cover every analysis date from ``start`` to ``end``. Without
+    ``keep_keys`` the rows carry only those dates and the published measures.
     """
     earliest = start - dt.timedelta(days=days)
     clean = fill_nulls(drop_duplicate_rows(campaigns.where(F.col("date") >= F.lit(earliest))))
@@ -46,31 +44,49 @@ def segment_metrics_by_date(campaigns: DataFrame, start: dt.date, end: dt.date,
     )
     first_as_of = F.greatest(F.lit(start), F.coalesce(F.date_add("previous_day", days + 1), F.lit(start)))
     last_as_of = F.least(F.lit(end), F.date_add("date", days))
-    carried = keys if keep_keys else []
-    served = suffix.where(first_as_of <= last_as_of).withColumn("dates", F.sequence(first_as_of, last_as_of))
-    published = publish_metrics(served, [*carried, "dates"])
-    return published.select(F.explode("dates").alias("as_of"), *[c for c in published.columns if c != "dates"])
+    served = suffix.withColumns({"first_as_of": first_as_of, "last_as_of": last_as_of}).where("first_as_of <= last_as_of")
+    return publish_metrics(served, [*(keys if keep_keys else []), "first_as_of", "last_as_of"])
+
+
+def _each_date(by_period: DataFrame) -> DataFrame:
+    dates = F.explode(F.sequence("first_as_of", "last_as_of")).alias("as_of")
+    return by_period.select(dates, *[c for c in by_period.columns if c not in ("first_as_of", "last_as_of")])
+
+
+def segment_metrics_by_date(campaigns: DataFrame, start: dt.date, end: dt.date, days: int = 30,
+                            keys: list[str] = SEGMENT_KEYS) -> DataFrame:
+    """Published segment rows (with ``as_of``) of every analysis date from ``start`` to ``end``."""
+    return _each_date(segment_metrics_by_period(campaigns, start, end, days, keys))
 
 
 def rolling_anomaly_counts(spark: SparkSession, campaigns: DataFrame, start: dt.date, end: dt.date,
                            days: int = 30, multiplier: float = 3.0, conversion_limit: float = 100.0) -> DataFrame:
-    """Per analysis date: published segments and anomalous segments against that date's own means."""
-    # Read twice below (per-date statistics, then the flags): materialize once on shared storage.
-    published = checkpointed(segment_metrics_by_date(campaigns, start, end, days, keep_keys=False).select(
-        "as_of", "ctr", "conversion_rate", "cpc"))
-    exact = {m: F.col(m).cast("decimal(38,12)") for m in ("cpc", "ctr")}
-    # One row per analysis date: the period length bounds the broadcast side.
-    stats = published.groupBy("as_of").agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(f"sum_{m}") for m, c in exact.items()])
-    joined = published.join(F.broadcast(stats), "as_of")
-    flag = any_rule(rule_columns(joined, multiplier, conversion_limit,
-                                 stats=F.struct(F.col("n"), F.col("sum_cpc"), F.col("sum_ctr"))))
-    counts = joined.groupBy("as_of").agg(F.count(F.lit(1)).alias("segments"), F.count_if(flag).alias("anomalies"))
-    n_days = (end - start).days + 1
-    calendar = spark.range(n_days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("as_of"))
-    return calendar.join(F.broadcast(counts), "as_of", "left").select(
-        "as_of", F.coalesce("segments", F.lit(0)).alias("segments"),
-        F.coalesce("anomalies", F.lit(0)).alias("anomalies"))
+    """Per analysis date: published segments and anomalous segments against that date's own means.
+
+    A row enters the sums at its first date and leaves them after its last, so
+    the means of all dates come from running sums over one row a day. Only rows
+    that break a rule at the lowest mean of the period are expanded to their dates.
+    """
+    # Read twice below (the sums, then the flags): written once to shared storage.
+    rows = checkpointed(segment_metrics_by_period(campaigns, start, end, days, keep_keys=False).select(
+        "first_as_of", "last_as_of", "ctr", "conversion_rate", "cpc"))
+    enters, leaves = (F.struct(d.alias("as_of"), F.lit(sign).cast("decimal(1,0)").alias("sign"))
+                      for d, sign in ((F.col("first_as_of"), 1), (F.date_add("last_as_of", 1), -1)))
+    changes = rows.select(F.explode(F.array(enters, leaves)).alias("change"), "cpc", "ctr").select("change.*", "cpc", "ctr").groupBy("as_of").agg(
+        F.sum("sign").alias("n"), *[F.sum(F.col("sign") * F.col(m).cast("decimal(36,12)")).alias(f"sum_{m}") for m in ("cpc", "ctr")])
+    # From here on there is one row per analysis date.
+    calendar = spark.range((end - start).days + 1).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("as_of"))
+    so_far = Window.orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
+    stats = checkpointed(calendar.join(changes, "as_of", "left").select("as_of", *[
+        F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast(kind).alias(c) for c, kind in (("n", "bigint"), ("sum_cpc", "decimal(38,12)"), ("sum_ctr", "decimal(38,12)"))]))
+    lowest = stats.where("n > 0").agg(*[F.min(F.col(f"sum_{m}").cast("double") / F.col("n")).alias(m) for m in ("cpc", "ctr")]).first()
+    # A little below the bound, since it is a double; the exact rule follows.
+    near = [F.col(m) > F.lit(multiplier * lowest[m] - abs(lowest[m]) * 1e-9) for m in ("cpc", "ctr") if lowest[m] is not None]
+    suspects = _each_date(rows.where(any_rule(dict(enumerate([F.col("conversion_rate") > conversion_limit, *near])))))
+    flag = any_rule(rule_columns(suspects, multiplier, conversion_limit, stats=F.struct("n", "sum_cpc", "sum_ctr")))
+    anomalies = suspects.join(F.broadcast(stats), "as_of").where(flag).groupBy("as_of").agg(F.count(F.lit(1)).alias("anomalies"))
+    return stats.join(F.broadcast(anomalies), "as_of", "left").select(
+        "as_of", F.col("n").alias("segments"), F.coalesce("anomalies", F.lit(0)).alias("anomalies"))
 
 
 def iterative_trimming(published: DataFrame, keys: list[str], multiplier: float = 3.0,
