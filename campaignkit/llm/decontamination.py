@@ -1,11 +1,9 @@
 """Removing documents that contain benchmark passages, by suffix arrays of the training text.
 
-Every batch of documents is one shard. Its words become numbers, and the places
-where benchmark text could begin are sorted by the words that follow: a suffix
-array. Every suffix of every benchmark item is then looked up by binary search,
-which yields all verbatim matches of a window and their places; windows that
-match side by side join into the longest matches. Places whose first words
-occur in no benchmark item can't match and are left out of the array.
+Every batch of documents is one shard. Its words become numbers, and all its
+places are sorted by the words that follow: a suffix array. Every suffix of
+every benchmark item is then looked up by binary search, which yields all
+places that match a window, and how far each match goes on.
 
 A window is 13 consecutive item words; a shorter item is one window. Texts are
 compared as lower-case words of letters and digits (only A-Z are lower-cased;
@@ -15,6 +13,7 @@ characters beyond ASCII count as letters).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignkit.llm.storage import free_name, read_corpus
-from campaignkit.llm.words import words_of
+from campaignkit.llm.words import WordNumbers, words_of
 
 WINDOW = 13
 #: A document is contaminated when this share of its words, or more, lies in matches: 1 in 20.
@@ -32,71 +31,119 @@ BLOCK_BYTES = 32 << 20
 #: Text of one shard; a longer document is a shard of its own.
 SHARD_BYTES = 8 << 20
 
-MATCHES = "struct<n_words:bigint,n_hit:bigint,longest:bigint,items:array<string>,spans:array<struct<start:bigint,end:bigint>>>"
+MATCHES = ("struct<n_words:bigint,n_hit:bigint,longest:bigint,matches:array<struct<item:string,length:bigint,start:bigint>>,"
+           "spans:array<struct<start:bigint,end:bigint>>>")
 ARROW_MATCHES = pa.struct([
-    ("n_words", pa.int64()), ("n_hit", pa.int64()), ("longest", pa.int64()), ("items", pa.list_(pa.string())),
+    ("n_words", pa.int64()), ("n_hit", pa.int64()), ("longest", pa.int64()),
+    ("matches", pa.list_(pa.struct([("item", pa.string()), ("length", pa.int64()), ("start", pa.int64())]))),
     ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
 
+#: Stands after every document and item, so that no match runs over a border.
+_BORDER = b""
 
-def _keys(numbers: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """The ``width`` words from each start as one byte string, which sorts like the words."""
-    grid = numbers[starts[:, None] + np.arange(width)]
-    return np.ascontiguousarray(grid.astype(">u4")).view(f"S{4 * width}").ravel()
 
+def _ahead(values: np.ndarray, by: int) -> np.ndarray:
+    """``values`` moved forward; borders follow the end."""
+    return np.concatenate([values[by:], np.zeros(min(by, len(values)), values.dtype)])
 
-class Windows:
-    """All distinct windows of a block of benchmark items, by length."""
+
+class SuffixArray:
+    """All places of a shard in the order of the words that follow, next to the benchmark's places.
+
+    Runs of 1, 2, 4 and more words are ranked by doubling, until they tell all
+    places of the shard apart or are as long as the longest item. A benchmark
+    run has the rank of the equal run in the shard, or -1 if there is none, so
+    comparing ranks measures a match in a few steps.
+    """
+
+    def __init__(self, shard: np.ndarray, benchmark: np.ndarray, longest: int):
+        self.ranks = [(shard, benchmark)]
+        width = 1
+        while width < longest:
+            shard, benchmark = self.ranks[-1]
+            runs, ranks = np.unique(shard << 32 | _ahead(shard, width), return_inverse=True)
+            following = _ahead(benchmark, width)
+            wanted = np.where((benchmark >= 0) & (following >= 0), benchmark << 32 | following, -1)
+            at = np.minimum(np.searchsorted(runs, wanted), len(runs) - 1)
+            self.ranks.append((ranks, np.where(runs[at] == wanted, at, -1)))
+            width *= 2
+            if len(runs) == len(shard):
+                break
+        self.order = np.argsort(self.ranks[-1][0], kind="stable")
+
+    def common(self, suffixes: np.ndarray, places: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """How many words benchmark suffixes and shard places have in common, up to ``most``."""
+        length = np.zeros(len(suffixes), np.int64)
+        for level in range(len(self.ranks) - 1, -1, -1):
+            shard, benchmark = self.ranks[level]
+            while True:
+                a, b = np.minimum(suffixes + length, len(benchmark) - 1), np.minimum(places + length, len(shard) - 1)
+                equal = (benchmark[a] == shard[b]) & (length < most)
+                length += equal << level
+                if level < len(self.ranks) - 1 or not equal.any():
+                    break
+        return np.minimum(length, most)
+
+    def search(self, suffixes: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where places that begin with the first ``widths`` words of each suffix start and end in the order."""
+        shard, benchmark = self.ranks[0]
+        ends = []
+        for after in (False, True):
+            low, high = np.zeros(len(suffixes), np.int64), np.full(len(suffixes), len(self.order))
+            while (low < high).any():
+                middle = (low + high) // 2
+                places = self.order[np.minimum(middle, len(self.order) - 1)]
+                length = self.common(suffixes, places, widths)
+                next_word = shard[np.minimum(places + length, len(shard) - 1)]
+                smaller = np.where(length == widths, after, next_word < benchmark[np.minimum(suffixes + length, len(benchmark) - 1)])
+                open_ = low < high
+                low, high = np.where(open_ & smaller, middle + 1, low), np.where(open_ & ~smaller, middle, high)
+            ends.append(low)
+        return ends[0], ends[1]
+
+
+class Benchmark:
+    """A block of benchmark items as numbered words."""
 
     def __init__(self, items: list[tuple[str, str | None]]):
-        self.numbers: dict[bytes, int] = {}
-        windows: dict[tuple[int, ...], set[str]] = {}
-        for item, text in items:
-            # Number 0 stands for words outside the benchmark; a last byte of 1 keeps keys free of trailing zeros.
-            words = [self.numbers.setdefault(w, 256 * (len(self.numbers) + 1) + 1) for w in words_of(text)]
-            for i in range(max(1, len(words) - WINDOW + 1) if words else 0):
-                windows.setdefault(tuple(words[i:i + WINDOW]), set()).add(item)
-        self.by_width = {}
-        for width in sorted({len(w) for w in windows}):
-            own = [w for w in windows if len(w) == width]
-            keys = _keys(np.array(own, np.int64).ravel(), np.arange(len(own)) * width, width)
-            lead = min(3, width)
-            self.by_width[width] = (keys, [sorted(windows[w]) for w in own], np.unique(keys.astype(f"S{4 * lead}")), lead)
-
-    def find(self, docs: list[list[bytes]]) -> list[tuple[np.ndarray, set[str]]]:
-        """For each document, which of its words are hit, and the items whose windows it holds."""
-        ends = np.cumsum([len(d) for d in docs])
-        get = self.numbers.get
-        numbers = np.fromiter((get(w, 0) for d in docs for w in d), np.int64, ends[-1] if len(ends) else 0)
-        padded = np.concatenate([numbers, np.zeros(WINDOW, np.int64)])
-        depth = np.zeros(len(numbers) + WINDOW + 1, np.int64)
-        found: list[set[str]] = [set() for _ in docs]
-        # How many benchmark words stand in a row from each place, within the document.
-        stops = np.flatnonzero(np.isin(np.arange(len(numbers) + 1), ends) | (padded[:len(numbers) + 1] == 0))
-        for width, (keys, items, leads, lead) in self.by_width.items():
-            starts = np.flatnonzero(numbers)
-            # A match must not run over the end of its document or over an unknown word.
-            is_end = np.searchsorted(ends, starts, side="right")
-            starts = starts[starts + width <= ends[is_end]]
-            stop = np.searchsorted(stops, starts, side="right")
-            limit = stops[np.minimum(stop, len(stops) - 1)]
-            starts = starts[(starts + width <= limit)]
-            if not len(starts):
-                continue
-            near = _keys(padded, starts, lead)
-            at = np.minimum(np.searchsorted(leads, near), len(leads) - 1)
-            starts = starts[leads[at] == near]
-            suffixes = _keys(padded, starts, width)
-            order = np.argsort(suffixes, kind="stable")
-            suffixes, places = suffixes[order], starts[order]
-            first, last = np.searchsorted(suffixes, keys, "left"), np.searchsorted(suffixes, keys, "right")
-            for w in np.flatnonzero(last > first):
-                hit = places[first[w]:last[w]]
-                np.add.at(depth, hit, 1)
-                np.add.at(depth, hit + width, -1)
-                for d in np.unique(np.searchsorted(ends, hit, side="right")):
-                    found[d].update(items[w])
-        inside = np.cumsum(depth)[:len(numbers)] > 0
-        return [(inside[e - len(d):e], f) for d, e, f in zip(docs, ends, found, strict=True)]
+        self.numbers = WordNumbers()
+        self.numbers[_BORDER]
+        texts = [words_of(text) for _, text in items]
+        self.words = np.array([self.numbers[w] for t in texts for w in (*t, _BORDER)] or [0], np.int64)
+        self.items = [item for item, _ in items]
+        lengths = np.array([len(t) for t in texts], np.int64)
+        ends = np.cumsum(lengths + 1) - 1
+        # Every suffix that holds a window; shorter ones can't count.
+        held = np.where(lengths > 0, np.maximum(lengths - WINDOW + 1, 1), 0)
+        self.item = np.repeat(np.arange(len(items)), held)
+        self.suffixes = np.arange(held.sum()) - np.repeat(np.cumsum(held) - held, held) + np.repeat(ends - lengths, held)
+        self.widths, self.left = np.minimum(lengths, WINDOW)[self.item], ends[self.item] - self.suffixes
+        self.longest = int(max(lengths, default=0))
+
+    def find(self, docs: list[list[bytes]]) -> list[tuple[np.ndarray, list[dict]]]:
+        """For each document of a shard, which of its words are hit, and the longest match with each item."""
+        numbers = WordNumbers()
+        numbers.update(self.numbers)
+        size = sum(map(len, docs)) + len(docs)
+        words = chain.from_iterable(chain(d, (_BORDER,)) for d in docs)
+        shard = np.fromiter(map(numbers.__getitem__, words), np.int64, size)
+        ends = np.cumsum([len(d) + 1 for d in docs])
+        array = SuffixArray(shard, self.words, self.longest)
+        first, last = array.search(self.suffixes, self.widths)
+        found = last - first
+        which = np.repeat(np.arange(len(found)), found)
+        places = array.order[np.arange(found.sum()) - np.repeat(np.cumsum(found) - found, found) + first[which]]
+        depth = np.zeros(size + 1, np.int64)
+        np.add.at(depth, places, 1)
+        np.add.at(depth, places + self.widths[which], -1)
+        inside = np.cumsum(depth)[:size] > 0
+        length, doc, item = array.common(self.suffixes[which], places, self.left[which]), np.searchsorted(ends, places, side="right"), self.item[which]
+        matches: list[list[dict]] = [[] for _ in docs]
+        best = np.lexsort((places, -length, item, doc))
+        best = best[np.diff(doc[best] * len(self.items) + item[best], prepend=-1) != 0]
+        for d, i, n, p in zip(doc[best], item[best], length[best], places[best], strict=True):
+            matches[d].append({"item": self.items[i], "length": int(n), "start": int(p - ends[d] + len(docs[d]) + 1)})
+        return [(inside[e - len(d) - 1:e - 1], m) for d, e, m in zip(docs, ends, matches, strict=True)]
 
 
 def _shards(texts: Iterator[str | None]) -> Iterator[list[list[bytes]]]:
@@ -111,20 +158,20 @@ def _shards(texts: Iterator[str | None]) -> Iterator[list[list[bytes]]]:
         yield shard
 
 
-def _matcher(windows):
-    """A column function over the shared windows of one benchmark block."""
+def _matcher(benchmark):
+    """A column function over one shared benchmark block."""
 
     @F.arrow_udf(MATCHES)
     def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = windows.value
+        index = benchmark.value
         for batch in batches:
             rows = []
             for docs in _shards(x.as_py() for x in batch):
-                for words, (hit, items) in zip(docs, index.find(docs), strict=True):
+                for words, (hit, matches) in zip(docs, index.find(docs), strict=True):
                     edges = np.flatnonzero(np.diff(np.concatenate([[0], hit.view(np.int8), [0]])))
                     spans = [{"start": int(a), "end": int(b)} for a, b in zip(edges[::2], edges[1::2], strict=True)]
-                    rows.append({"n_words": len(words), "n_hit": int(hit.sum()), "items": sorted(items), "spans": spans,
-                                 "longest": max((s["end"] - s["start"] for s in spans), default=0)})
+                    rows.append({"n_words": len(words), "n_hit": int(hit.sum()), "matches": matches, "spans": spans,
+                                 "longest": max((m["length"] for m in matches), default=0)})
             yield pa.array(rows, ARROW_MATCHES)
 
     return match
@@ -147,9 +194,11 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_column: str
                         item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """Add ``to``: benchmark passages in each text.
 
-    A struct of ``n_words``, ``n_hit`` (words inside any match), ``longest`` (words
-    of the longest match), ``items`` (ids as sorted text; a null id counts as ""),
-    ``spans`` (first word and end of each match) and ``contaminated``. Null and
+    A struct of ``n_words``, ``n_hit`` (words inside any window that matches),
+    ``longest`` (words of the longest match), ``matches`` (per item the longest
+    verbatim match and its first word), ``spans`` (first word and end of each
+    hit passage), ``items`` (ids as sorted text; a null id counts as "") and
+    ``contaminated``. Null and
     empty texts have no words and no matches; neither have null items. Other
     columns pass through, repeated rows included; ``to`` replaces a column of that name.
     """
@@ -158,7 +207,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_column: str
     names, df = [], docs
     for block in _blocks(benchmark, item_column, item_text_column):
         names.append(free_name(df, f"block_{len(names)}"))
-        df = df.withColumn(names[-1], _matcher(context.broadcast(Windows(block)))(F.col(f"`{text_column}`").cast("string")))
+        df = df.withColumn(names[-1], _matcher(context.broadcast(Benchmark(block)))(F.col(f"`{text_column}`").cast("string")))
     if len(names) == 1:
         found = F.col(names[0])
     else:  # The words hit by several blocks are united by their spans.
@@ -177,11 +226,12 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_column: str
         found = F.struct(
             F.col(f"{names[0]}.n_words").alias("n_words"),
             F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_hit"),
-            F.coalesce(F.array_max(lengths), F.lit(0)).cast("long").alias("longest"),
-            F.array_sort(F.array_distinct(F.flatten(F.array(*(F.col(f"{n}.items") for n in names))))).alias("items"),
+            F.greatest(*(F.col(f"{n}.longest") for n in names)).alias("longest"),
+            F.flatten(F.array(*(F.col(f"{n}.matches") for n in names))).alias("matches"),
             spans.alias("spans"))
     contaminated = (found["n_hit"] > 0) & (found["n_hit"] * ONE_IN >= found["n_words"])
-    return df.select(*kept, found.withField("contaminated", contaminated).alias(to))
+    items = F.array_sort(F.array_distinct(F.transform(found["matches"], lambda m: m["item"])))
+    return df.select(*kept, found.withField("items", items).withField("contaminated", contaminated).alias(to))
 
 
 def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:

@@ -130,6 +130,20 @@ def test_benchmark_overlap_of_random_words(spark, monkeypatch, block_bytes):
     assert got == {k: v[:3] for k, v in plain.overlaps(texts, items).items()}
 
 
+def test_longest_matches_are_those_of_one_item(spark):
+    """Two items that overlap in a document match with their own words only; a match may go on beyond a window."""
+    words = [f"w{i}" for i in range(60)]
+    items = [("a", " ".join(words[:13])), ("b", " ".join(words[6:19])), ("c", " ".join(["x", *words[30:55], "y"])), ("d", "w1 w2"), (None, "w59 z")]
+    texts = [" ".join(words), " ".join(words[:13] + ["-", "q"] + words[31:50] + words[33:55]), None, "", " ".join(words[:12]), "w59", "z"]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id bigint, text string, overlap int")
+    df = decontamination.find_benchmark_text(docs, spark.createDataFrame(items, "item_id string, text string"))
+    got = {r["doc_id"]: [tuple(m) for m in r["overlap"]["matches"]] for r in df.collect()}
+    assert got == {0: [("a", 13, 0), ("b", 13, 6), ("c", 25, 30), ("d", 2, 1)], 1: [("a", 13, 0), ("c", 22, 33), ("d", 2, 1)],
+                   2: [], 3: [], 4: [("d", 2, 1)], 5: [], 6: []}
+    assert decontamination.remove_benchmark_text(docs, spark.createDataFrame([], "item_id string, text string")).count() == len(texts)
+    assert decontamination.remove_benchmark_text(docs.limit(0), spark.createDataFrame(items, "item_id string, text string")).count() == 0
+
+
 def test_packing(spark, sf001):
     texts = stored_texts(spark, sf001)
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
