@@ -29,7 +29,7 @@ ONE_IN = 20
 #: Benchmark text sent to the executors at once; a larger benchmark is matched in several blocks.
 BLOCK_BYTES = 32 << 20
 #: Text of one shard; a longer document is a shard of its own.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 
 MATCHES = ("struct<n_words:bigint,n_hit:bigint,longest:bigint,matches:array<struct<item:string,length:bigint,start:bigint>>,"
            "spans:array<struct<start:bigint,end:bigint>>>")
