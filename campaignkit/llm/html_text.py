@@ -10,6 +10,7 @@ mark, and the cells of a table in aligned columns.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -39,6 +40,10 @@ WALLS = {"td", "th", "table", "li"}
 
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
 _SPACES = re.compile(r"[ \t\n\r\f]+")
+_UNFINISHED = re.compile(r"<[A-Za-z/!?]")
+
+#: Blanks between the columns of a table, and the largest spans of a cell that browsers accept.
+GAP, MOST_COLUMNS, MOST_ROWS = "  ", 1000, 65534
 
 
 class _Flow:
@@ -71,13 +76,66 @@ class _Flow:
         return "".join(self.parts).strip("\n")
 
 
+class _Table:
+    """Cells at their columns; a cell may span several columns and reach into later rows."""
+
+    def __init__(self):
+        self.rows: list[list[tuple[int, int, str]]] = []  # cells as column, columns spanned, text
+        self.taken: dict[int, int] = {}  # the row from which on a column is free again
+        self.column = 0
+
+    def row(self) -> None:
+        self.rows.append([])
+        self.column = 0
+
+    def cell(self, text: str, columns: int, rows: int) -> None:
+        if not self.rows:
+            self.row()
+        row = len(self.rows) - 1
+        while self.taken.get(self.column, 0) > row:
+            self.column += 1
+        self.rows[-1].append((self.column, columns, text))
+        if rows > 1:
+            self.taken.update(dict.fromkeys(range(self.column, self.column + columns), row + rows))
+        self.column += columns
+
+    def text(self) -> str:
+        rows = [r for r in self.rows if any(text for _, _, text in r)]
+        cells = [cell for r in rows for cell in r]
+        widths = dict.fromkeys(sorted({column for column, _, _ in cells}), 0)  # of the columns in which a cell starts
+        for column, columns, text in sorted(cells, key=lambda cell: cell[1]):
+            inside = [c for c in range(column, column + columns) if c in widths]
+            missing = len(text) - sum(widths[c] for c in inside) - len(GAP) * (len(inside) - 1)
+            widths[inside[-1]] += max(missing, 0)
+        starts, at = {}, 0
+        for column, width in widths.items():
+            starts[column] = at
+            at += width + len(GAP)
+        lines = []
+        for r in rows:
+            pieces, at = [], 0
+            for column, _, text in r:
+                if text:
+                    pieces += [" " * (starts[column] - at), text]
+                    at = starts[column] + len(text)
+            lines.append("".join(pieces))
+        return "\n".join(lines)
+
+
+def _span(value: str | None, most: int) -> int:
+    """A cell's span as browsers read it: 1 unless it is a positive number, and ``most`` at most."""
+    return min(max(int(value), 1), most) if re.fullmatch("[0-9]{1,9}", value or "") else 1
+
+
 class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, bool]] = []  # tag, whether it hides its content, whether it keeps white space
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where in ``open`` each tag stands
+        self.spans: list[tuple[int, int]] = []  # columns and rows of the open cells
         self.flows = [_Flow()]
         self.lists: list[int | None] = []  # the next number, or None for bullets
-        self.tables: list[list[list[str]]] = []
+        self.tables: list[_Table] = []
         self.hidden = self.exact = 0
 
     def handle_starttag(self, tag, attrs):
@@ -97,6 +155,7 @@ class _Page(HTMLParser):
                 self.flows[-1].write(values["alt"])
             return
         hides = tag in UNSEEN or "hidden" in values or bool(_HIDDEN_STYLE.search(values.get("style") or ""))
+        self.places[tag].append(len(self.open))
         self.open.append((tag, hides, tag == "pre"))
         self.hidden, self.exact = self.hidden + hides, self.exact + (tag == "pre")
         if self.hidden:
@@ -107,14 +166,16 @@ class _Page(HTMLParser):
             start = values.get("start") or ""
             self.lists.append((int(start) if re.fullmatch("[0-9]{1,9}", start) else 1) if tag == "ol" else None)
         elif tag == "table":
-            self.tables.append([])
+            self.tables.append(_Table())
         elif tag == "tr" and self.tables:
-            self.tables[-1].append([])
+            self.tables[-1].row()
+        elif tag in ("td", "th") and self.tables:
+            self.spans.append((_span(values.get("colspan"), MOST_COLUMNS), _span(values.get("rowspan"), MOST_ROWS)))
         if tag == "li" or tag in ("td", "th") and self.tables:
             self.flows.append(_Flow())
 
     def handle_endtag(self, tag):
-        if tag == "p" and not any(t == "p" for t, _, _ in reversed(self.open[-64:])):
+        if tag == "p" and not self.places["p"]:
             self.handle_starttag("p", [])
         self._close({tag}, WALLS - {tag} if tag not in ("table", "tr", "ul", "ol", "body", "html") else set())
 
@@ -124,13 +185,14 @@ class _Page(HTMLParser):
 
     def _close(self, tags: set[str], walls: set[str]) -> None:
         """Close the innermost open element of ``tags`` and all inside it, unless one of ``walls`` stands between."""
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] in tags:
-                while len(self.open) > at:
-                    self._leave(*self.open.pop())
-                return
-            if self.open[at][0] in walls:
-                return
+        at, wall = (max((self.places[t][-1] for t in names if self.places[t]), default=-1) for names in (tags, walls))
+        while at >= wall and len(self.open) > at >= 0:
+            self._pop()
+
+    def _pop(self) -> None:
+        tag, hides, exact = self.open.pop()
+        self.places[tag].pop()
+        self._leave(tag, hides, exact)
 
     def _leave(self, tag: str, hides: bool, exact: bool) -> None:
         seen = not self.hidden
@@ -144,16 +206,11 @@ class _Page(HTMLParser):
                 self.lists[-1] = number + 1
             self._block(mark + text.replace("\n", "\n" + " " * len(mark)) if text else "")
         elif tag in ("td", "th") and self.tables:
-            text = _SPACES.sub(" ", self.flows.pop().text())
-            if not self.tables[-1]:
-                self.tables[-1].append([])
-            self.tables[-1][-1].append(text)
+            self.tables[-1].cell(_SPACES.sub(" ", self.flows.pop().text()), *self.spans.pop())
         elif tag in ("ul", "ol"):
             self.lists.pop()
         elif tag == "table":
-            rows = [r for r in self.tables.pop() if any(r)]
-            widths = [max(len(r[i]) if i < len(r) else 0 for r in rows) for i in range(max(map(len, rows), default=0))]
-            self._block("\n".join("  ".join(c.ljust(w) for c, w in zip(r, widths)).rstrip() for r in rows))
+            self._block(self.tables.pop().text())
         if tag in BLOCKS:
             self.flows[-1].line(2 if tag in SPACED and not (tag in ("ul", "ol") and self.lists) else 1)
 
@@ -164,7 +221,7 @@ class _Page(HTMLParser):
 
     def text(self) -> str:
         while self.open:
-            self._leave(*self.open.pop())
+            self._pop()
         return self.flows[0].text()
 
 
@@ -173,7 +230,9 @@ def visible_text(html: str | None) -> str | None:
     if html is None:
         return None
     page = _Page()
-    page.feed(html)
+    # No tag ends behind the last ">": what begins there is left out, as in browsers.
+    end = html.rfind(">") + 1
+    page.feed(html[:end] + _UNFINISHED.split(html[end:], maxsplit=1)[0])
     page.close()
     return page.text()
 
@@ -185,7 +244,12 @@ def render(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def extract_text(pages: DataFrame, html_column: str = "html", to: str = "text") -> DataFrame:
-    """``pages`` with the visible text in ``to``; other columns pass through, repeated rows included."""
+    """``pages`` with the visible text in ``to``; other columns pass through, repeated rows included.
+
+    A null page gives null, an empty one an empty text, an empty table an empty
+    one. Long pages are read whole, in time that grows with their length.
+    ``to`` replaces a column of that name.
+    """
     return pages.withColumn(to, render(F.col(f"`{html_column}`").cast("string")))
 
 

@@ -34,12 +34,18 @@ SCOPE_END = r"\n[\x20\t\r]*+\n"
 KINDS = {"assign": "secret", "access": "identifier", "hex": "secret",
          "identifier": "identifier", "token": "secret", "endpoint": "endpoint"}
 RANK = {kind: rank for rank, kind in enumerate(KINDS)}
-WEAK = ("identifier", "token", "endpoint")
+BASE, WEAK = ("assign", "access", "hex"), ("identifier", "token", "endpoint")
 BREAK = "break"
 
 
+ALONE, LINKED, COVERED = 0, 1, 2
+
+
 def _partners(parts: Column, forwards: bool) -> Column:
-    """For each part, whether one that completes it comes shortly before it in the sweep's direction."""
+    """What comes before each part in the sweep's direction.
+
+    ``COVERED`` by a base span that reaches into it, else ``LINKED`` to a part shortly before that completes it, else ``ALONE``.
+    """
     far = -(1 << 30)
     near_edge, far_edge = ("start", "end") if forwards else ("end", "start")
     sign = 1 if forwards else -1
@@ -51,15 +57,17 @@ def _partners(parts: Column, forwards: bool) -> Column:
         place = part[far_edge] * sign
         return F.struct(*(
             F.when(part["kind"] == BREAK, F.lit(far)).when(role(part["kind"]) == name, F.greatest(state[name], place))
-            .otherwise(state[name]).alias(name) for name in ("identifier", "secret", "endpoint")))
+            .otherwise(state[name]).alias(name) for name in ("identifier", "secret", "endpoint")),
+            F.when(part["kind"].isin(*BASE), F.greatest(state["base"], place)).otherwise(state["base"]).alias("base"))
 
     def emit(state: Column, part: Column) -> Column:
         here, own = part[near_edge] * sign - REACH, role(part["kind"])
         secret, other = state["secret"] >= here, (state["identifier"] >= here) | (state["endpoint"] >= here)
-        return F.when(part["kind"] == BREAK, False).when(own == "secret", other).otherwise(secret)
+        return F.when(part["kind"] == BREAK, ALONE).when(state["base"] > part[near_edge] * sign, COVERED).when(
+            F.when(own == "secret", other).otherwise(secret), LINKED).otherwise(ALONE)
 
-    nothing = F.struct(*(F.lit(far).alias(name) for name in ("identifier", "secret", "endpoint")))
-    return sweep(parts, nothing, step, emit, "boolean")
+    nothing = F.struct(*(F.lit(far).alias(name) for name in ("identifier", "secret", "endpoint", "base")))
+    return sweep(parts, nothing, step, emit, "int")
 
 
 def scan_secrets(docs: DataFrame, text_column: str = "text", to: str = "secrets") -> DataFrame:
@@ -68,7 +76,8 @@ def scan_secrets(docs: DataFrame, text_column: str = "text", to: str = "secrets"
     Base kinds (``assign``, ``access``, ``hex``) have score 1. Weak kinds
     (``identifier``, ``token``, ``endpoint``) have score 0.5 and appear only
     beside a complementary part: a secret next to an identifier or an endpoint,
-    or the reverse. A null or empty text has no spans. Other columns pass
+    or the reverse. A null or empty text has no spans, an empty table gives an
+    empty one, and long texts take time in proportion to their length. Other columns pass
     through, repeated rows included; ``to`` replaces a column of that name.
     """
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() != to.lower()]
@@ -86,11 +95,10 @@ def scan_secrets(docs: DataFrame, text_column: str = "text", to: str = "secrets"
                                    F.array_sort(F.concat(F.col(strong), candidates, breaks)))})
     forwards = _partners(F.col(parts), True)
     backwards = F.reverse(_partners(F.reverse(F.col(parts)), False))
-    linked = F.zip_with(F.col(parts), F.zip_with(forwards, backwards, lambda a, b: a | b),
-                        lambda part, link: F.when(part["kind"].isin(*WEAK) & link, part))
+    # A weak part that overlaps a base span says nothing new.
+    linked = F.zip_with(F.col(parts), F.zip_with(forwards, backwards, lambda a, b: F.greatest(a, b)),
+                        lambda part, found: F.when(part["kind"].isin(*WEAK) & (found == LINKED), part))
     linked = F.filter(linked, lambda part: part.isNotNull())
-    # A weak part inside a base span says nothing new.
-    linked = F.filter(linked, lambda w: ~F.exists(F.col(strong), lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
     secrets = F.coalesce(F.array_sort(F.concat(F.col(strong), linked)), F.col(strong))
     return df.select(*kept, secrets.alias(to))
 
@@ -98,8 +106,8 @@ def scan_secrets(docs: DataFrame, text_column: str = "text", to: str = "secrets"
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document: counts and a digest of the base spans, and all spans."""
     df = scan_secrets(read_corpus(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "secrets")
-    df = once(df, base=F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex")))
+    df = once(df, base=F.filter("secrets", lambda s: s["kind"].isin(*BASE)))
     return df.select(
-        "doc_id", *(count_kind(F.col("base"), k).alias(f"n_{k}") for k in ("assign", "access", "hex")),
+        "doc_id", *(count_kind(F.col("base"), k).alias(f"n_{k}") for k in BASE),
         F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
         (F.size("secrets") - F.size("base")).cast("long").alias("n_linked"))
