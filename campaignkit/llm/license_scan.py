@@ -42,7 +42,21 @@ TEMPLATES = [
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     ("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd"),
+    ("cc-by-nc", "creative commons attribution noncommercial 4 0 international", "attribution noncommercial"),
+    ("cc-by-sa", "creative commons attribution sharealike 4 0 international", "attribution sharealike"),
+    ("cc-by-nd", "creative commons attribution noderivatives 4 0 international", "attribution noderivatives"),
+    ("cc-by-nc-sa", "creative commons attribution noncommercial sharealike 4 0 international", "attribution noncommercial sharealike"),
+    ("cc-by-nc-nd", "creative commons attribution noncommercial noderivatives 4 0 international", "attribution noncommercial noderivatives"),
+    ("epl", "made available under the terms of the eclipse public license 2 0", "eclipse public license"),
+    # Short names in the header of a source file.
+    *((name, f"spdx license identifier {name}", f"license identifier {name}")
+      for name in ("mit", "apache", "bsd", "gpl", "lgpl", "agpl", "mpl", "isc", "epl", "unlicense")),
 ]
+#: Words that, right behind a key phrase, make it the name of another licence.
+OTHER_LICENSE = {
+    "creative commons attribution": ["noncommercial", "sharealike", "noderivatives"],
+    "attribution noncommercial": ["sharealike", "noderivatives"],
+}
 
 #: Postings for each template, rarest words first, and how many must agree on its place.
 INDEXED_WORDS, AGREEING = 4, 2
@@ -68,14 +82,26 @@ def word_rarity(docs: DataFrame, text_column: str = "text") -> dict[str, int]:
 
 
 def template_index(rarity: dict[str, int]) -> list[tuple[str, int, int]]:
-    """Postings (word, template number, place) of each template's rarest words."""
+    """Postings (word, template number, place) of each template's rarest words.
+
+    Those of the key phrase come first, so every place with the phrase is proposed.
+    """
     postings = []
-    for number, (_, sentence, _) in enumerate(TEMPLATES):
+    for number, (_, sentence, key) in enumerate(TEMPLATES):
         places = sorted(enumerate(sentence.split()), key=lambda x: (rarity[x[1]], x[0]))
-        postings += [(word, number, place) for place, word in places[:INDEXED_WORDS]]
+        start = key_place(sentence, key)
+        inside = [x for x in places if start <= x[0] < start + len(key.split())][:AGREEING]
+        rest = [x for x in places if x not in inside]
+        postings += [(word, number, place) for place, word in [*inside, *rest][:INDEXED_WORDS]]
     return postings
 
 
+def key_place(sentence: str, key: str) -> int:
+    """The word of the template at which its key phrase starts."""
+    words, phrase = sentence.split(), key.split()
+    return next(i for i in range(len(words)) if words[i:i + len(phrase)] == phrase)
+
+
 def find_licenses(docs: DataFrame, text_column: str = "text", to: str = "licenses",
                   rarity: dict[str, int] | None = None) -> DataFrame:
     """Add ``to``: number of words, places of the base phrases, and licences found by template.
@@ -83,7 +109,7 @@ def find_licenses(docs: DataFrame, text_column: str = "text", to: str = "license
     A struct of ``n_words``, ``phrases`` (label, first word and length of each
     place), and ``matches`` (label, first word, score), in order of place.
     ``rarity`` defaults to the counts over ``docs`` itself. A null or empty text
-    has no words. Other columns pass through, repeated rows included; ``to``
+    has no words, an empty table gives an empty one, and long texts are read whole. Other columns pass through, repeated rows included; ``to``
     replaces a column of that name.
     """
     rarity = rarity or word_rarity(docs, text_column)
@@ -139,10 +165,14 @@ def find_licenses(docs: DataFrame, text_column: str = "text", to: str = "license
         name, key_stands, share = F.lit(None).cast("string"), F.lit(False), F.lit(0.0)
         for number, (own, sentence, key) in enumerate(TEMPLATES):
             this, template = x["template"] == number, sentence.split()
-            place = next(i for i in range(len(template)) if template[i:i + len(key.split())] == key.split())
+            place = key_place(sentence, key)
+            own_name = stands(x["at"] + place, key.split())
+            if key in OTHER_LICENSE:
+                after = F.get(words, x["at"] + place + len(key.split()))
+                own_name = own_name & ~F.coalesce(after.isin(*OTHER_LICENSE[key]), F.lit(False))
             found = sum((F.when(F.get(words, x["at"] + i) == w, 1).otherwise(0) for i, w in enumerate(template)), F.lit(0))
             name = F.when(this, own).otherwise(name)
-            key_stands = F.when(this, stands(x["at"] + place, key.split())).otherwise(key_stands)
+            key_stands = F.when(this, own_name).otherwise(key_stands)
             share = F.when(this, found / len(template)).otherwise(share)
         return F.when(key_stands & (share >= LEAST_SCORE), F.struct(
             F.greatest(x["at"], F.lit(0)).alias("at"), name.alias("label"), share.alias("score")))

@@ -28,21 +28,24 @@ def propagate(rows: DataFrame, members: DataFrame, capacity: float, shards: int
     """(row, shard) for each row with links, after label propagation over ``members`` (row, link).
 
     Rows are linked when they share a value of ``link``. Links among more rows
-    than ``capacity`` can't be kept in one shard and are left out.
+    than ``capacity`` can't be kept in one shard and are left out. The result is
+    the placement with the fewest cut links.
     """
     shared = members.groupBy("link").agg(F.count("*").alias("size")).filter((F.col("size") > 1) & (F.col("size") <= capacity))
     members = stored(members.join(shared, "link").select("row", "link", "size"), "shard-links")
     placed = stored(members.select("row", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard")).distinct(), "shard-places")
-    before = None
+    before = earlier = None
     while True:
         votes = members.join(placed, "row").groupBy("link", "shard").agg(F.count("*").alias("votes"), F.max("size").alias("size"))
         strongest = stored(votes.groupBy("link").agg(
             F.max(F.struct("votes", (-F.col("shard")).alias("last"))).alias("best"), F.max("size").alias("size")).select(
             "link", F.col("best.votes").alias("votes"), (-F.col("best.last")).alias("wanted"), "size"), "shard-votes")
         cut = strongest.agg(F.sum(F.col("size") - F.col("votes"))).first()[0] or 0
-        if cut == 0 or before is not None and cut >= before:
+        if cut == 0:
             return placed
-        before = cut
+        if before is not None and cut >= before:
+            return earlier if cut > before else placed
+        before, earlier = cut, placed
         asked = members.join(strongest.select("link", "votes", "wanted"), "link").groupBy("row").agg(
             F.max(F.struct("votes", "link", "wanted")).alias("best")).select("row", "best.link", "best.wanted")
         asked = placed.join(asked, "row")
