@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
+import zlib
 from collections import Counter
 
 import xxhash
@@ -129,3 +131,36 @@ def quality(text: str | None) -> tuple:
     inside = {j for i, w in enumerate(windows) if counts[w] > 1 for j in range(i, i + 5)}
     return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(inside),
             len(words) < 10 or 100 * len(inside) > 20 * len(words))
+
+
+def perplexities(texts: list[str]) -> list[float]:
+    """Perplexity of each text by a modified Kneser-Ney model of three-word runs, counted in the texts whose CRC-32 has the other last bit."""
+    runs = [[tuple(w[i:i + 3]) for i in range(len(w) - 2)] for w in ([None, None, *spaced_words(t)] for t in texts)]
+    half = [zlib.crc32(t.encode()) % 2 for t in texts]
+    vocabulary = len({r[-1] for rs in runs for r in rs})
+
+    def model(h):
+        counts = {3: Counter(r for rs, x in zip(runs, half) if x == h for r in rs)}
+        for size in (2, 1):
+            counts[size] = Counter()
+            for r, n in counts[size + 1].items():
+                counts[size][r[1:]] += n if r[1] is None else 1
+        cuts = {}
+        for size, c in counts.items():
+            kinds = [max(1, sum(n == k for n in c.values())) for k in (1, 2, 3, 4)]
+            y = kinds[0] / (kinds[0] + 2 * kinds[1])
+            cuts[size] = [0.0, *(min(max(k - (k + 1) * y * kinds[k] / kinds[k - 1], 0.1), k - 0.1) for k in (1, 2, 3))]
+
+        def p(run):
+            if not run:
+                return 1 / vocabulary
+            c, cut = counts[len(run)], cuts[len(run)]
+            after = [n for r, n in c.items() if r[:-1] == run[:-1]]
+            if not after:
+                return p(run[1:])
+            n = c[run]
+            return (n - cut[min(n, 3)] + sum(cut[min(x, 3)] for x in after) * p(run[1:])) / sum(after)
+        return {r: p(r) for rs in runs for r in rs}
+
+    models = [model(0), model(1)]
+    return [math.exp(-sum(math.log(models[1 - h][r]) for r in rs) / len(rs)) for rs, h in zip(runs, half)]
